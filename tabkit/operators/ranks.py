@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabkit.operators.rows import global_row_number
+from tabkit.session import ensure_checkpoint_dir
 
 
 def exact_quantiles(
@@ -74,9 +75,16 @@ def running_total(df: DataFrame, order: Sequence[str], value: str, name: str = "
     range.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).withColumn("__pid", F.spark_partition_id())
+    # checkpointed so the per-range sums and the subtotals read the same ranges
+    ranged = (
+        df.repartitionByRange(n, *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     schema = StructType(ranged.schema.fields + [StructField("__local", DoubleType())])
 
     def local_sums(batches):

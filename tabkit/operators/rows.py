@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabkit.session import ensure_checkpoint_dir
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first in ``order`` (a total order makes it deterministic).
@@ -44,8 +46,13 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
     counted per range, and each range adds the broadcast count of the ranges
     before it.  The offsets table has one row per range, so the broadcast is
     bounded by the partition count, not by the data.
+
+    The ranged rows are checkpointed once, so the counts and the numbering
+    read the very same ranges even if a task is retried or the range
+    boundaries would be sampled again.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
     ranged = (
@@ -53,6 +60,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
         .sortWithinPartitions(*cols)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # monotonically_increasing_id is (partition index << 33) + position in the partition
     local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
