@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tabkit.functions.stemmer import porter_stem
 from tabkit.functions.text import TOKEN_PATTERN, count_substring, strip_punctuation
 from tabkit.functions.vectorized import batch_udf
-from tabkit.operators.ranks import mid_ranks
+from tabkit.operators.metrics import classification_report, one_vs_rest_auc
 from tabkit.operators.rows import global_row_number, top_n
 from tabkit.sources.tables import read_table, replace_table
 
@@ -188,60 +188,6 @@ def truth_class(overall: Column) -> Column:
     return F.when(overall >= 4, "positive").when(overall <= 2, "negative").otherwise("neutral")
 
 
-def classification_report(
-    df: DataFrame, label: str, predicted: str, classes: list[str], weight: str | None = None
-) -> DataFrame:
-    """Per-class precision, recall, F1 and support, plus macro and weighted means and accuracy (0/0 is 0).
-
-    ``weight`` names a column of row multiplicities (each row counts once without it).
-    """
-    spark = df.sparkSession
-    w = F.col(weight) if weight else F.lit(1)
-    counts = df.groupBy(label, predicted).agg(F.sum(w).alias("n"))
-    cls = spark.createDataFrame([(c,) for c in classes], "class string")
-    tp = counts.where(F.col(label) == F.col(predicted)).select(F.col(label).alias("class"), F.col("n").alias("tp"))
-    support = counts.groupBy(F.col(label).alias("class")).agg(F.sum("n").alias("support"))
-    pred = counts.groupBy(F.col(predicted).alias("class")).agg(F.sum("n").alias("pred"))
-    per = (
-        cls.join(tp, "class", "left")
-        .join(support, "class", "left")
-        .join(pred, "class", "left")
-        .fillna(0, ["tp", "support", "pred"])
-    )
-    precision = F.when(F.col("pred") > 0, F.col("tp") / F.col("pred")).otherwise(F.lit(0.0))
-    recall = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(F.lit(0.0))
-    per = per.withColumn("precision", precision).withColumn("recall", recall)
-    per = per.withColumn(
-        "f1",
-        F.when(F.col("precision") + F.col("recall") > 0, 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(
-            F.lit(0.0)
-        ),
-    )
-    totals = per.agg(
-        F.sum("tp").alias("correct"),
-        F.sum("support").alias("total"),
-        F.avg("precision").alias("mp"),
-        F.avg("recall").alias("mr"),
-        F.avg("f1").alias("mf"),
-        F.try_divide(F.sum(F.col("precision") * F.col("support")), F.sum("support")).alias("wp"),
-        F.try_divide(F.sum(F.col("recall") * F.col("support")), F.sum("support")).alias("wr"),
-        F.try_divide(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("wf"),
-    )
-    acc = F.try_divide(F.col("correct").cast("double"), F.col("total"))
-    rows = per.crossJoin(totals).select(
-        "class", "precision", "recall", "f1", F.col("support").cast("bigint"), acc.alias("accuracy")
-    )
-    macro = totals.select(
-        F.lit("macro").alias("class"), F.col("mp").alias("precision"), F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-        F.col("total").cast("bigint").alias("support"), acc.alias("accuracy"),
-    )
-    weighted = totals.select(
-        F.lit("weighted").alias("class"), F.col("wp").alias("precision"), F.col("wr").alias("recall"), F.col("wf").alias("f1"),
-        F.col("total").cast("bigint").alias("support"), acc.alias("accuracy"),
-    )
-    return rows.unionByName(macro).unionByName(weighted)
-
-
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     rows = reviews(spark, folder).where(F.col("overall").isNotNull() & F.col("review_text").isNotNull())
     texts = distinct_texts(rows).withColumn("score", lexicon_score(F.col("review_text"), POSITIVE_WORDS, NEGATIVE_WORDS))
@@ -256,39 +202,6 @@ def review_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     return classification_report(_scored(spark, folder), "truth", "predicted", CLASSES, weight="n")
 
 
-def one_vs_rest_auc(df: DataFrame, label: str, classes: list[str], value_for) -> DataFrame:
-    """AUC of each class against the rest (ties count half) from rank sums, and their macro mean.
-
-    ``df`` holds ``label``, ``score`` and a row weight ``n``; ``value_for(cls)``
-    gives the ranking value for that class.
-    """
-    parts = []
-    for cls in classes:
-        v = value_for(cls)
-        per_value = df.groupBy(v.alias("v")).agg(
-            F.sum(F.when(F.col(label) == cls, F.col("n")).otherwise(0)).alias("pos"),
-            F.sum(F.when(F.col(label) != cls, F.col("n")).otherwise(0)).alias("neg"),
-        ).withColumn("t", F.col("pos") + F.col("neg"))
-        ranked = mid_ranks(per_value, "v", "t")
-        agg = ranked.agg(
-            F.sum("pos").alias("positives"),
-            F.sum("neg").alias("negatives"),
-            F.sum(F.col("pos") * F.col("mid_rank")).alias("r"),
-        )
-        auc = F.when(
-            (F.col("positives") > 0) & (F.col("negatives") > 0),
-            (F.col("r") - F.col("positives") * (F.col("positives") + 1) / 2) / (F.col("positives") * F.col("negatives")),
-        )
-        parts.append(agg.select(F.lit(cls).alias("class"), auc.alias("auc"), F.col("positives").cast("bigint"), F.col("negatives").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    macro = out.agg(F.avg("auc").alias("auc")).select(
-        F.lit("macro").alias("class"), "auc", F.lit(None).cast("bigint").alias("positives"), F.lit(None).cast("bigint").alias("negatives")
-    )
-    return out.unionByName(macro)
-
-
 def sentiment_ranking_value(cls: str) -> Column:
     s = F.col("score")
     return {"positive": s, "negative": -s, "neutral": -F.abs(s)}[cls]
