@@ -65,6 +65,37 @@ def norm_ppf(p: float) -> float:
     return x
 
 
+def norm_ppf_array(p: np.ndarray) -> np.ndarray:
+    """Standard normal quantiles of an array (the same rational approximation, vectorised)."""
+    p = np.asarray(p, dtype=float)
+    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
+         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
+    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
+         6.680131188771972e01, -1.328068155288572e01]
+    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
+         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
+    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
+    lo = 0.02425
+    out = np.full(p.shape, np.nan)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        low = (p > 0) & (p < lo)
+        q = np.sqrt(-2 * np.log(p[low]))
+        out[low] = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
+            (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
+        mid = (p >= lo) & (p <= 1 - lo)
+        q = p[mid] - 0.5
+        r = q * q
+        out[mid] = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (
+            ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
+        high = (p > 1 - lo) & (p < 1)
+        q = np.sqrt(-2 * np.log1p(-p[high]))
+        out[high] = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
+            (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
+    out[p == 0] = -np.inf
+    out[p == 1] = np.inf
+    return out
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c, d = 1.0, 1.0 - qab * x / qap

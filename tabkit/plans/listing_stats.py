@@ -22,6 +22,7 @@ from tabkit.operators.distributions import (
     f_sf,
     norm_cdf,
     norm_ppf,
+    norm_ppf_array,
     qtukey,
     tukey_sf,
 )
@@ -500,7 +501,7 @@ def listings_area_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 @batch_udf("double")
 def _norm_ppf_udf(p: pd.Series) -> pd.Series:
-    return pd.Series([norm_ppf(float(x)) for x in p], dtype="float64")
+    return pd.Series(norm_ppf_array(p.to_numpy(dtype=float)), dtype="float64")
 
 
 def qq_points(df: DataFrame, value: str) -> DataFrame:
