@@ -568,3 +568,43 @@ SELECT vdn_aggregation, customer_segment, count(*) AS calls,
   avg(total_duration) AS mean_duration, count(*) FILTER (WHERE masiva_lg = 1) AS masiva
 FROM s GROUP BY 1, 2
 """.replace("{summary}", SUMMARY_SQL)
+
+
+def ivr_module_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per module name: calls passing through it, module rows and their mean and total duration.
+
+    Repeated module rows count once; modules of calls missing from the call
+    export are left out.
+    """
+    calls, modules, _ = _inputs(spark, folder)
+    known = modules.distinct().join(calls.select("ivr_id").distinct(), "ivr_id", "left_semi")
+    return known.groupBy("module_name").agg(
+        F.count_distinct("ivr_id").alias("calls"),
+        F.count(F.lit(1)).alias("modules"),
+        F.avg("module_duration").alias("mean_duration"),
+        F.sum("module_duration").alias("total_duration"),
+    )
+
+
+MODULE_STATS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM ivr_modules), k AS (SELECT * FROM m WHERE ivr_id IN (SELECT ivr_id FROM ivr_calls))
+SELECT module_name, count(DISTINCT ivr_id) AS calls, count(*) AS modules, avg(module_duration) AS mean_duration,
+  sum(module_duration)::BIGINT AS total_duration
+FROM k GROUP BY module_name
+"""
+
+
+def ivr_step_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per step name: distinct steps, steps that reported an error, and the error share."""
+    steps = read_table(spark, folder, "ivr_steps").distinct()
+    return steps.groupBy("step_name").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.count("step_description_error").alias("errors"),
+    ).withColumn("error_rate", F.col("errors") / F.col("steps"))
+
+
+STEP_ERROR_RATES_SQL = """
+SELECT step_name, count(*) AS steps, count(step_description_error) AS errors,
+  count(step_description_error) / count(*) AS error_rate
+FROM (SELECT DISTINCT * FROM ivr_steps) GROUP BY step_name
+"""
