@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabkit.operators.frames import euclidean
 from tabkit.operators.linear import complete
 from tabkit.operators.rows import global_row_number, keep_first
 from tabkit.plans.listing_stats import principal_components, standardise
@@ -110,8 +111,7 @@ def nearest_neighbours(points: DataFrame, key: str, cols: list[str], k: int = 5,
             F.explode(F.sequence(F.greatest(F.lit(0), F.col("slab") - width), F.least(F.lit(last), F.col("slab") + width))).alias("slab"),
         )
         cand = probes.join(slabbed.select("slab", "gid", "v", "first_ids"), "slab").where(F.col("gid") != F.col("q"))
-        diff = F.zip_with(F.col("qv"), F.col("v"), lambda a, b: (a - b) * (a - b))
-        cand = cand.withColumn("d", F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)))
+        cand = cand.withColumn("d", euclidean("qv", "v"))
         w = Window.partitionBy("q").orderBy(F.col("d").asc(), F.col("gid").asc())
         top = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
         found = top.groupBy("q").agg(F.max("d").alias("dk"), F.count(F.lit(1)).alias("found"))

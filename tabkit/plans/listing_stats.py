@@ -27,6 +27,7 @@ from tabkit.operators.distributions import (
     tukey_sf,
 )
 from tabkit.functions.vectorized import batch_udf
+from tabkit.operators.frames import pair_matrix
 from tabkit.operators.linear import complete, fit_ols, fit_table
 from tabkit.operators.ranks import exact_quantiles, mid_ranks, numbered_within
 from tabkit.plans.listings import clean, listings
@@ -289,13 +290,7 @@ def distance_matrix(tukey: DataFrame, groups: DataFrame) -> DataFrame:
     one = tukey.select(
         F.col("group_a").alias("neighbourhood_a"), F.col("group_b").alias("neighbourhood_b"), "p_adjusted"
     )
-    mirrored = one.select(
-        F.col("neighbourhood_b").alias("neighbourhood_a"), F.col("neighbourhood_a").alias("neighbourhood_b"), "p_adjusted"
-    )
-    diagonal = groups.select(
-        F.col("g").alias("neighbourhood_a"), F.col("g").alias("neighbourhood_b"), F.lit(1.0).alias("p_adjusted")
-    )
-    full = one.unionByName(mirrored).unionByName(diagonal)
+    full = pair_matrix(one, "neighbourhood_a", "neighbourhood_b", "p_adjusted", 1.0, names=groups)
     return full.withColumn(
         "distance",
         F.when(F.col("neighbourhood_a") == F.col("neighbourhood_b"), F.lit(0.0)).otherwise(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.columns import count_items
+from tabkit.operators.frames import conditional_share, mode_with_count
 from tabkit.operators.ranks import exact_quantiles
 from tabkit.operators.rows import top_n
 from tabkit.sources.tables import read_table, replace_table
@@ -254,13 +255,7 @@ FROM c QUALIFY rank <= 5
 
 
 def listings_property_type_mode(spark: SparkSession, folder: str) -> DataFrame:
-    counts = (
-        listings(spark, folder)
-        .where(F.col("property_type").isNotNull())
-        .groupBy("property_type")
-        .agg(F.count(F.lit(1)).alias("listings"))
-    )
-    return counts.orderBy(F.col("listings").desc(), F.col("property_type").asc()).limit(1)
+    return mode_with_count(listings(spark, folder), "property_type").withColumnRenamed("count", "listings")
 
 
 PROPERTY_TYPE_MODE_SQL = """
@@ -270,10 +265,8 @@ GROUP BY 1 ORDER BY listings DESC, property_type LIMIT 1
 
 
 def listings_area_zero_share(spark: SparkSession, folder: str) -> DataFrame:
-    return listings(spark, folder).agg(
-        F.count("square_feet").alias("known"),
-        F.count_if(F.col("square_feet") == 0).alias("zero"),
-    ).select("known", "zero", F.try_divide(F.col("zero").cast("double"), F.col("known")).alias("share"))
+    shares = conditional_share(listings(spark, folder), "square_feet", F.col("square_feet") == 0)
+    return shares.select("known", F.col("matching").alias("zero"), "share")
 
 
 AREA_ZERO_SHARE_SQL = """
