@@ -242,10 +242,15 @@ SELECT moneda, count(*) AS services, count(importe) AS priced, avg(importe) AS m
 # ---------------------------------------------------------------- normalised model
 
 
-def _check_primary_key(df: DataFrame, table: str, key: str) -> None:
-    bad = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNull() | (F.col("n") > 1)).limit(1)
-    if bad.count():
+def _check_primary_key(df: DataFrame, table: str, key: str) -> int:
+    """Raise if the key is NULL or repeated; return the table's row count from the same pass."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    row = per_key.agg(
+        F.sum("n").alias("rows"), F.count_if(F.col(key).isNull() | (F.col("n") > 1)).alias("bad")
+    ).collect()[0]
+    if row["bad"]:
         raise ValueError(f"primary key {table}.{key} is NULL or repeated")
+    return int(row["rows"] or 0)
 
 
 def _check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> None:
@@ -268,10 +273,11 @@ def normalize(raw: DataFrame, namespace: str = "fleet") -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     dims = replace_table(dimensions(raw), f"`{namespace}`.`_dimension_members`")
     written: dict[str, DataFrame] = {}
+    sizes: dict[str, int] = {}
 
     def store(name: str, df: DataFrame, key: str) -> DataFrame:
         table = replace_table(df, f"`{namespace}`.`{name}`")
-        _check_primary_key(table, name, key)
+        sizes[name] = _check_primary_key(table, name, key)
         written[name] = table
         return table
 
@@ -327,8 +333,7 @@ def normalize(raw: DataFrame, namespace: str = "fleet") -> DataFrame:
     _check_foreign_key(revision, "revision", "id_moneda", written["moneda"], "id")
 
     order = ["grupo", "marca", "modelo", "color", "aseguradora", "moneda", "coche", "seguro", "revision"]
-    sizes = [(name, spark.table(f"`{namespace}`.`{name}`").count()) for name in order]
-    return spark.createDataFrame(sizes, "table_name string, row_count bigint")
+    return spark.createDataFrame([(name, sizes[name]) for name in order], "table_name string, row_count bigint")
 
 
 def fleet_normalize(spark: SparkSession, folder: str) -> DataFrame:
