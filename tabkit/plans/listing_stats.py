@@ -465,7 +465,13 @@ def fit_metrics(rows: DataFrame, observed: str, fitted: F.Column) -> DataFrame:
 
 def listings_linear_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     fit = price_model(spark, folder)
-    return fit_metrics(_linear_rows(spark, folder), "price", fit.predict())
+    scored = residuals(_linear_rows(spark, folder), fit, "price")
+    return fit_metrics(scored, "price", F.col("fitted"))
+
+
+def residuals(rows: DataFrame, fit, observed: str) -> DataFrame:
+    """Fitted value and observed minus fitted for every row of a least-squares fit."""
+    return rows.withColumn("fitted", fit.predict()).withColumn("residual", F.col(observed) - F.col("fitted"))
 
 
 def predict_price(rows: DataFrame, fit) -> DataFrame:
