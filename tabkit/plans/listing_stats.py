@@ -541,6 +541,8 @@ def _poly(c: list[float], x: float) -> float:
 
 def _sw_coefficients(n: int, m1: float, m2: float, summ2: float) -> tuple[float, float, float]:
     """First two weights and the normaliser for the remaining ones."""
+    if n == 3:
+        return math.sqrt(0.5), 0.0, 1.0
     ssumm2 = math.sqrt(summ2)
     rsn = 1.0 / math.sqrt(n)
     a1 = _poly(SW_C1, rsn) - m1 / ssumm2
@@ -548,8 +550,8 @@ def _sw_coefficients(n: int, m1: float, m2: float, summ2: float) -> tuple[float,
         a2 = -m2 / ssumm2 + _poly(SW_C2, rsn)
         fac = math.sqrt((summ2 - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * a1 * a1 - 2 * a2 * a2))
     else:
-        a2 = -m2 / math.sqrt((summ2 - 2 * m1 * m1) / (1 - 2 * a1 * a1))
         fac = math.sqrt((summ2 - 2 * m1 * m1) / (1 - 2 * a1 * a1))
+        a2 = -m2 / fac
     return a1, a2, fac
 
 
