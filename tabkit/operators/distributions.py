@@ -19,14 +19,17 @@ _TINY = 1e-300
 
 
 def norm_cdf(x: float) -> float:
+    """Standard normal distribution function."""
     return 0.5 * math.erfc(-x / math.sqrt(2.0))
 
 
 def norm_sf(x: float) -> float:
+    """Standard normal upper tail."""
     return 0.5 * math.erfc(x / math.sqrt(2.0))
 
 
 def norm_pdf(x: float) -> float:
+    """Standard normal density."""
     return math.exp(-0.5 * x * x) / math.sqrt(2.0 * math.pi)
 
 
@@ -156,6 +159,7 @@ def t_sf(t: float, df: float) -> float:
 
 
 def t_two_sided(t: float, df: float) -> float:
+    """Two-sided p-value of Student's t."""
     return min(1.0, betainc(df / 2.0, 0.5, df / (df + t * t)))
 
 
@@ -220,6 +224,7 @@ def gammaincc(a: float, x: float) -> float:
 
 
 def chi2_sf(x: float, df: float) -> float:
+    """Upper tail of the chi-square distribution."""
     return gammaincc(df / 2.0, x / 2.0)
 
 
@@ -345,6 +350,7 @@ def ptukey(q: float, k: int, df: float) -> float:
 
 
 def tukey_sf(q: float, k: int, df: float) -> float:
+    """Upper tail of the studentized range distribution."""
     return max(0.0, 1.0 - ptukey(q, k, df))
 
 

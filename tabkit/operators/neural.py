@@ -42,6 +42,7 @@ class NetSetting:
 
 
 def init_setting(setting: NetSetting, seed: int) -> NetSetting:
+    """Glorot-uniform weights, zero biases and fresh optimiser state."""
     rng = np.random.default_rng(seed)
     params = []
     for fan_in, fan_out in zip(setting.sizes[:-1], setting.sizes[1:]):
@@ -67,6 +68,7 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
 
 
 def forward(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Network output for a feature matrix (ReLU hidden layers, linear output)."""
     h = x
     layers = len(params) // 2
     for i in range(layers):

@@ -107,6 +107,7 @@ def services(raw: DataFrame) -> DataFrame:
 
 
 def fleet_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup-table members of the fleet model with generated ids."""
     return dimensions(_raw(spark, folder))
 
 
@@ -122,6 +123,7 @@ UNION ALL SELECT DISTINCT 'modelo', modelo, marca, grupo FROM fleet_raw
 
 
 def fleet_cars(spark: SparkSession, folder: str) -> DataFrame:
+    """The car table of the fleet model."""
     return cars(_raw(spark, folder))
 
 
@@ -135,6 +137,7 @@ FROM fleet_raw WHERE matricula IS NOT NULL GROUP BY matricula
 
 
 def fleet_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """The insurance policy table of the fleet model."""
     return policies(_raw(spark, folder))
 
 
@@ -145,6 +148,7 @@ FROM fleet_raw WHERE n_poliza IS NOT NULL GROUP BY n_poliza
 
 
 def fleet_services(spark: SparkSession, folder: str) -> DataFrame:
+    """The service-visit table of the fleet model."""
     return services(_raw(spark, folder))
 
 
@@ -167,6 +171,7 @@ def policy_report(policy: DataFrame, car: DataFrame) -> DataFrame:
 
 
 def fleet_policy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete policy with its car's model, brand, group, colour and insurer."""
     raw = _raw(spark, folder)
     return policy_report(policies(raw), cars(raw))
 
@@ -203,6 +208,7 @@ def key_violations(raw: DataFrame, entity: str, key: F.Column, attributes: list[
 
 
 def fleet_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and conflicting natural keys of cars and policies in the flat export."""
     raw = _raw(spark, folder)
     return key_violations(raw, "car", F.col("matricula"), CAR_ATTRIBUTES).unionByName(
         key_violations(raw, "policy", F.col("n_poliza").cast("string"), POLICY_ATTRIBUTES)
@@ -224,6 +230,7 @@ HAVING count(DISTINCT (matricula, aseguradora, fecha_alta_seguro)) > 1
 
 
 def fleet_service_cost_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Service count and cost statistics per currency (no conversion)."""
     return services(_raw(spark, folder)).groupBy("moneda").agg(
         F.count(F.lit(1)).alias("services"),
         F.count("importe").alias("priced"),
@@ -337,6 +344,7 @@ def normalize(raw: DataFrame, namespace: str = "fleet") -> DataFrame:
 
 
 def fleet_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the nine normalised fleet tables and report their sizes."""
     return normalize(_raw(spark, folder))
 
 

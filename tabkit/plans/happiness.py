@@ -31,6 +31,7 @@ def top_row(df: DataFrame, value: str, tie: str) -> DataFrame:
 
 
 def happiness_top_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The happiest country of the latest report (ties to the smallest name)."""
     return top_row(_report(spark, folder), "ladder_score", "country_name").select(
         "country_name", "regional_indicator", "ladder_score"
     )
@@ -172,6 +173,7 @@ FROM l LEFT JOIN country_panel p ON p.country_name = l.country_name AND p.year =
 
 
 def happiness_region_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Country count and ladder-score mean (also rounded), minimum and maximum per region."""
     return _report(spark, folder).groupBy("regional_indicator").agg(
         F.count(F.lit(1)).alias("countries"),
         F.avg("ladder_score").alias("mean_score"),

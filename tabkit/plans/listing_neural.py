@@ -48,6 +48,7 @@ def listing_prices(raw: DataFrame) -> DataFrame:
 
 
 def split_listings(df: DataFrame) -> DataFrame:
+    """60/20/20 train, validation and test parts by listing id."""
     return assign_split(df, "listing_id", SPLITS, SEED)
 
 
@@ -144,6 +145,7 @@ def fit_price_network(spark: SparkSession, folder: str):
 
 
 def listings_price_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-epoch losses of the best network of the held-out search, with its test RMSE."""
     curve, test_rmse, _, rows, _, _ = fit_price_network(spark, folder)
     rows.unpersist()
     data = [(e, tr, va, test_rmse) for e, tr, va in curve]
@@ -226,6 +228,7 @@ def channel_means(prepared: DataFrame) -> DataFrame:
 
 
 def listing_photo_channel_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each colour channel of every prepared photo."""
     prepared, _ = prepare_photos(read_table(spark, folder, "listing_photos"), listings(spark, folder))
     return channel_means(prepared)
 

@@ -83,6 +83,7 @@ def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
 
 
 def listings_price_kruskal(spark: SparkSession, folder: str) -> DataFrame:
+    """Kruskal-Wallis test of nightly price across room types."""
     return kruskal_wallis(listings(spark, folder), "price", "room_type")
 
 
@@ -113,6 +114,7 @@ def _exact_rank_sum_p(w: float, na: int, nb: int) -> float:
 
 
 def rank_sum_p(w: float, na: int, nb: int, tie_sum: float, has_ties: bool) -> float:
+    """Two-sided Mann-Whitney p: exact for small untied samples, else normal with corrections."""
     if na < 50 and nb < 50 and not has_ties:
         return _exact_rank_sum_p(w, na, nb)
     n = na + nb
@@ -177,6 +179,7 @@ def pairwise_rank_sum(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def listings_price_pairwise_rank_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise rank-sum tests of price between room types, BH-adjusted."""
     return pairwise_rank_sum(listings(spark, folder), "price", "room_type")
 
 
@@ -188,6 +191,7 @@ def _area_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
+    """Count, mean and within-group sum of squares per group."""
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_i"),
         F.avg(value).alias("mean_i"),
@@ -196,6 +200,7 @@ def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
+    """One-way analysis of variance: sums of squares, degrees of freedom, F and p."""
     moments = group_moments(df, value, group)
     grand = moments.agg(
         F.count(F.lit(1)).alias("groups"),
@@ -231,6 +236,7 @@ def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
 
 
 def listings_area_anova(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysis of variance of listing area across neighbourhoods."""
     return one_way_anova(_area_rows(spark, folder), "square_meters", "neighbourhood")
 
 
@@ -282,6 +288,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def listings_area_tukey(spark: SparkSession, folder: str) -> DataFrame:
+    """Tukey comparisons of mean listing area between neighbourhoods."""
     return tukey_hsd(_area_rows(spark, folder), "square_meters", "neighbourhood")
 
 
@@ -300,6 +307,7 @@ def distance_matrix(tukey: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def listings_area_distance_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Symmetric long matrix of neighbourhood distances from Tukey p-values."""
     rows = _area_rows(spark, folder)
     groups = rows.select(F.col("neighbourhood").alias("g")).distinct()
     return distance_matrix(tukey_hsd(rows, "square_meters", "neighbourhood"), groups)
@@ -391,6 +399,7 @@ def proportion_test(df: DataFrame, predicate: F.Column, known: F.Column) -> Data
 
 
 def listings_three_bedroom_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of three-bedroom listings with exact interval and binomial test."""
     return proportion_test(listings(spark, folder), F.col("bedrooms") == 3, F.col("bedrooms").isNotNull())
 
 
@@ -420,6 +429,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def listings_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation matrix of the main numeric listing columns."""
     return correlation_matrix(listings(spark, folder), CORRELATION_COLUMNS)
 
 
@@ -431,10 +441,12 @@ def _linear_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_model(spark: SparkSession, folder: str):
+    """Least-squares price model on guests, bathrooms, bedrooms and area."""
     return fit_ols(_linear_rows(spark, folder), "price", LINEAR_FEATURES)
 
 
 def listings_price_linear_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficient table and fit statistics of the price model."""
     return fit_table(spark, price_model(spark, folder))
 
 
@@ -464,6 +476,7 @@ def fit_metrics(rows: DataFrame, observed: str, fitted: F.Column) -> DataFrame:
 
 
 def listings_linear_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Residual error metrics of the price model on its own rows."""
     fit = price_model(spark, folder)
     scored = residuals(_linear_rows(spark, folder), fit, "price")
     return fit_metrics(scored, "price", F.col("fitted"))
@@ -493,6 +506,7 @@ def impute_by_model(rows: DataFrame, target: str, features: list[str], filled: s
 
 
 def listings_area_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing areas with missing values filled by a least-squares prediction."""
     out = impute_by_model(clean(spark, folder), "square_meters", IMPUTATION_FEATURES, "square_meters_filled")
     return out.select("listing_id", "square_meters", "square_meters_filled", "imputed")
 
@@ -522,6 +536,7 @@ def qq_points(df: DataFrame, value: str) -> DataFrame:
 
 
 def listings_area_qq_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal Q-Q points of listing area with the quartile line."""
     return qq_points(clean(spark, folder), "square_meters")
 
 

@@ -40,6 +40,7 @@ CLEAN_COLUMNS = [
 
 
 def listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw listings table."""
     return read_table(spark, folder, "listings")
 
 
@@ -64,6 +65,7 @@ def clean_listings(raw: DataFrame, city: str = MAIN_CITY, room_type: str = WHOLE
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table, not stored."""
     return clean_listings(listings(spark, folder))
 
 
@@ -103,6 +105,7 @@ def clean_zipcode(z: F.Column) -> F.Column:
 
 
 def listings_zipcode_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw postcode with its cleaned form and row count."""
     per_code = listings(spark, folder).groupBy("zipcode").agg(F.count(F.lit(1)).alias("rows"))
     return per_code.select("zipcode", clean_zipcode(F.col("zipcode")).alias("zipcode_clean"), "rows")
 
@@ -144,6 +147,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def listings_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, missing count and missing percentage of every listings column."""
     return null_profile(listings(spark, folder))
 
 
@@ -181,6 +185,7 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def listings_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric summary of the main listing columns."""
     return describe_columns(listings(spark, folder), DESCRIBE_COLUMNS)
 
 
@@ -207,6 +212,7 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def listings_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of each categorical listing column, NULL counted once."""
     return distinct_counts(listings(spark, folder), CATEGORICAL_COLUMNS)
 
 
@@ -231,6 +237,7 @@ SELECT amenities, CASE WHEN amenities IS NULL THEN NULL ELSE
 
 
 def listings_frequent_neighbourhoods(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The most and least frequent host-entered neighbourhood names."""
     counts = (
         listings(spark, folder)
         .where(F.col("neighbourhood").isNotNull())
@@ -255,6 +262,7 @@ FROM c QUALIFY rank <= 5
 
 
 def listings_property_type_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """The most common property type and its count."""
     return mode_with_count(listings(spark, folder), "property_type").withColumnRenamed("count", "listings")
 
 
@@ -265,6 +273,7 @@ GROUP BY 1 ORDER BY listings DESC, property_type LIMIT 1
 
 
 def listings_area_zero_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of listings stating an area of zero."""
     shares = conditional_share(listings(spark, folder), "square_feet", F.col("square_feet") == 0)
     return shares.select("known", F.col("matching").alias("zero"), "share")
 
@@ -342,6 +351,7 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
 
 
 def listings_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal-width price bins with counts."""
     return histogram(listings(spark, folder), "price", 10)
 
 
@@ -375,6 +385,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
 
 def listings_price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of price per room type."""
     return box_stats(listings(spark, folder), "price", "room_type")
 
 
@@ -458,4 +469,5 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 512, resolu
 
 
 def listings_price_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of price per room type on 512 points."""
     return kernel_density(listings(spark, folder), "price", "room_type")

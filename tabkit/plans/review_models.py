@@ -113,6 +113,7 @@ def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Letter-and-digit token lists of every review text."""
     return reviews(spark, folder).where(F.col("review_text").isNotNull()).select(
         F.filter(text_tokens(F.col("review_text")), lambda t: t.rlike(r"^[\p{L}\p{N}]+$")).alias("tokens")
     )
@@ -151,6 +152,7 @@ def nearest_words(vectors: DataFrame, seeds: list[str], k: int) -> DataFrame:
 
 
 def review_similar_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest words to each seed sentiment word."""
     vectors = train_word_vectors(review_tokens(spark, folder))
     return nearest_words(vectors, POSITIVE_WORDS + NEGATIVE_WORDS, SIMILAR_K).select(
         "seed", F.col("rank").cast("int"), "word", "similarity"

@@ -37,6 +37,7 @@ SAMPLE_SEED = 42
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw reviews table."""
     return read_table(spark, folder, "reviews")
 
 
@@ -102,6 +103,7 @@ def lexicon_score(text: Column, positive: list[str], negative: list[str]) -> Col
 
 
 def sentiment_label(score: Column) -> Column:
+    """'positive' above 1, 'negative' below -1, else 'neutral'."""
     return F.when(score > 1, "positive").when(score < -1, "negative").otherwise("neutral")
 
 
@@ -125,6 +127,7 @@ def clean_text(text: Column, stop_words: list[str] | None = None) -> Column:
 
 
 def review_preprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised text and word count of each distinct review text."""
     texts = distinct_texts(reviews(spark, folder)).withColumn("clean_text", clean_text(F.col("review_text")))
     n_words = F.when(F.col("clean_text") == "", F.lit(0)).otherwise(F.size(F.split("clean_text", " ")))
     return texts.select("review_text", "clean_text", n_words.cast("int").alias("n_words"))
@@ -185,6 +188,7 @@ def review_bag_of_words(spark: SparkSession, folder: str, size: int = 1000, tabl
 
 
 def truth_class(overall: Column) -> Column:
+    """Star-rating class: positive from 4, negative up to 2, else neutral."""
     return F.when(overall >= 4, "positive").when(overall <= 2, "negative").otherwise("neutral")
 
 
@@ -203,11 +207,13 @@ def review_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_ranking_value(cls: str) -> Column:
+    """Ranking value of the lexicon score for one class's one-against-rest AUC."""
     s = F.col("score")
     return {"positive": s, "negative": -s, "neutral": -F.abs(s)}[cls]
 
 
 def review_sentiment_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """One-against-rest AUC of the lexicon score per star class and their mean."""
     scored = _scored(spark, folder)
     return one_vs_rest_auc(scored, "truth", CLASSES, sentiment_ranking_value)
 
@@ -269,6 +275,7 @@ def sample_exact(df: DataFrame, n: int, seed: int = SAMPLE_SEED, buckets: int =
 
 
 def reviews_sample(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exactly ``n`` reviews (or all) chosen by a seeded hash of each row."""
     return sample_exact(reviews(spark, folder), n, seed)
 
 

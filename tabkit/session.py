@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "tabkit", **conf: s
 
 
 def session_time_zone(spark: SparkSession) -> str:
+    """The session's time zone setting."""
     return spark.conf.get("spark.sql.session.timeZone") or "UTC"
 
 
@@ -65,4 +66,5 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions") or os.cpu_count() or 8)
