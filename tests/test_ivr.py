@@ -75,3 +75,12 @@ def test_numbering_has_no_gaps_for_any_partitioning(spark, sf001):
     for parts in (1, 3, 16):
         got = global_row_number(df, ["k", "id"], partitions=parts).orderBy("k").select("row_number").toPandas()
         assert got["row_number"].tolist() == list(range(1, 1001))
+
+
+def test_numbering_of_rows_with_generated_ids_is_a_permutation(spark):
+    from tabkit.operators.rows import global_row_number
+
+    # ids generated per row used to let two range samplings disagree; the numbering must still be 1..N once each
+    df = spark.range(0, 5000, numPartitions=7).withColumn("pos", F.monotonically_increasing_id())
+    got = global_row_number(df, ["pos"], partitions=5).select("row_number").toPandas()["row_number"]
+    assert sorted(got.tolist()) == list(range(1, 5001))
