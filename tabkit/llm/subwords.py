@@ -16,7 +16,7 @@ from tabkit.sources.tables import read_table
 SPACE, OWN_MARK = ord("▁"), 0x110000  # a space in the model's spelling; the text's own such marks, which no piece spells
 END_OF_LINE = ord("\n")
 UNKNOWN = -20.0
-CHUNK = 4_000_000
+CHUNK = 500_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
