@@ -10,6 +10,7 @@ from tabkit.operators.rows import global_row_number
 from tabkit.sources.tables import read_table
 
 BIN_BITS = 6  # 64 tuples a fingerprint
+TUPLE_BITS = 24  # of a tuple's hash, behind its bin
 PLACE_BITS = 30  # a text holds fewer than 2^30 words
 HASH_BITS = 63 - PLACE_BITS
 
@@ -76,23 +77,23 @@ def with_order_minhash(docs: DataFrame, text: str, name: str) -> DataFrame:
             _place(x) < _place(following), F.xxhash64(_hash(x), _hash(following))
         ).otherwise(F.xxhash64(_hash(following), _hash(x)))
         starts = (i == 0) | (_bin(F.get("_m", i - 1)) != _bin(x))
-        return F.when(starts, F.shiftleft(_bin(x), 32).bitwiseOR(F.shiftrightunsigned(both, 32)))
+        return F.when(starts, F.shiftleft(_bin(x), TUPLE_BITS).bitwiseOR(F.shiftrightunsigned(both, 64 - TUPLE_BITS)).cast("int"))
 
     sketch = F.array_compact(F.transform("_m", tupled))
     empty = F.trim(column) == ""
-    return out.withColumn(name, F.when(empty, F.array().cast("array<bigint>")).otherwise(sketch)).select(*kept, name)
+    return out.withColumn(name, F.when(empty, F.array().cast("array<int>")).otherwise(sketch)).select(*kept, name)
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal tuples among the bins that either fingerprint fills; 1 for two empty ones."""
-    bins = lambda c: F.transform(c, lambda x: F.shiftright(x, 32))
+    bins = lambda c: F.transform(c, lambda x: F.shiftright(x, TUPLE_BITS))
     filled = F.size(F.array_union(bins(a), bins(b)))
     return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / filled)
 
 
 def fingerprint_text(sketch: str) -> Column:
-    """The fingerprint as text: ten hexadecimal digits a tuple."""
-    return F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 10, "0")), "")
+    """The fingerprint as text: eight hexadecimal digits a tuple."""
+    return F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
 def edit_study(docs: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def edit_study(docs: DataFrame) -> DataFrame:
     likeness to the next document is the base line.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next``.  A missing text
+    ``edited_fingerprint``, ``near_edited``, ``near_next`` and ``next_id``.  A missing text
     counts as empty.  Documents of the same id follow each other in a fixed
     order, missing ids last; rows that repeat id and text are each returned,
     with the same result.  Other columns are ignored.
@@ -123,10 +124,11 @@ def edit_study(docs: DataFrame) -> DataFrame:
         .select("row", "next_row", F.floor(F.col("n_chars") / 3).cast("int").alias("cut")),
         "order",
     )
+    # both joins read the same columns of the texts, so that these are shuffled once
     wanted = order.select(F.col("row").alias("for_row"), F.col("next_row").alias("row"), "cut")
     pieces = (
         base.join(wanted, "row")
-        .select(F.col("for_row").alias("row"), "cut", F.col("row").alias("next_row"), F.col("text").substr(F.lit(1), F.col("cut")).alias("piece"))
+        .select(F.col("for_row").alias("row"), "cut", F.col("row").alias("next_row"), F.col("doc_id").alias("next_id"), F.col("text").substr(F.lit(1), F.col("cut")).alias("piece"))
         .dropDuplicates(["row"])
     )
     kept = F.length("text") - F.col("cut")
@@ -134,7 +136,7 @@ def edit_study(docs: DataFrame) -> DataFrame:
     printed = with_order_minhash(with_order_minhash(edited, "text", "sketch"), "edited", "edited_sketch")
     stored = scratch.keep(
         printed.select(
-            "doc_id", "row", "next_row", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "sketch", "edited_sketch"
+            "doc_id", "row", "next_row", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "sketch", "edited_sketch"
         ),
         "printed",
     )
@@ -142,7 +144,7 @@ def edit_study(docs: DataFrame) -> DataFrame:
     return stored.join(after, "next_row").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint_text("sketch").alias("fingerprint"),
         fingerprint_text("edited_sketch").alias("edited_fingerprint"),
-        likeness("sketch", "edited_sketch").alias("near_edited"), likeness("sketch", "next_sketch").alias("near_next"),
+        likeness("sketch", "edited_sketch").alias("near_edited"), likeness("sketch", "next_sketch").alias("near_next"), "next_id",
     )
 
 
