@@ -88,7 +88,7 @@ def near_duplicate_groups(
     Two documents are linked when their sets of ``width``-word shingles overlap
     by ``percent`` of their union; sets are compared in full.  Equal sets
     collapse first.  Each crowded band bucket compares its members with one
-    pivot only, which joins large groups of copies in linear work.  Members of
+    central member only, which joins large groups of copies in linear work.  Members of
     buckets that still hold several groups meet again through their rarest
     shingles, which finds every further link among them.  At the threshold a
     pair shares no bucket with a probability of 1e-5 with the default bands.
@@ -111,8 +111,13 @@ def near_duplicate_groups(
         "classes",
     )
     members = classes.select("node", F.col("first.row").alias("row"), F.explode("keys").alias("key"))
-    pivots = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    crowded = scratch.keep(members.join(pivots.select("key", "pivot"), "key"), "crowded")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = scratch.keep(members.join(sizes, "key"), "met")
+    # an original shares more buckets with its copies than they do with each other
+    central = met.groupBy("node").agg(F.sum("size").alias("central"))
+    ranked = met.select("key", "node", "row").join(central, "node")
+    pivots = ranked.groupBy("key").agg(F.max(F.struct("central", "node")).alias("top")).select("key", F.col("top.node").alias("pivot"))
+    crowded = scratch.keep(met.select("key", "node", "row").join(pivots, "key"), "crowded")
 
     candidates = texts.join(crowded.select("row").distinct(), "row", "left_semi")
     sets = scratch.keep(
@@ -121,7 +126,7 @@ def near_duplicate_groups(
         .dropDuplicates(["node"]),
         "sets",
     )
-    stars = crowded.where("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    stars = crowded.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = scratch.keep(_verified(stars, sets, percent), "star-links")
     labels = components(links, scratch, "star-groups")
 
@@ -149,7 +154,7 @@ def near_duplicate_groups(
         .select("node", F.coalesce("group", "first").alias("group")),
         "grouped",
     )
-    for table in ("classes", "crowded", "sets", "star-links", "labelled", "prefixes", "further-links"):
+    for table in ("classes", "met", "crowded", "sets", "star-links", "labelled", "prefixes", "further-links"):
         scratch.drop(table)
     return (
         sketched.select("doc_id", "row", "n_shingles", "node")
