@@ -45,11 +45,10 @@ def fit_noisy_or(texts: list[str | None], toxic: np.ndarray, features: int = 409
     p is the logistic score of a sentence.  The ``features`` runs that differ
     most between toxic and clean documents take part.
     """
-    grams = [_grams(text) for text in texts]
     n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
     seen = np.zeros((2, SLOTS))
-    for (slots, _, _), label in zip(grams, toxic):
-        seen[int(label), np.unique(slots)] += 1
+    for text, label in zip(texts, toxic):
+        seen[int(label), np.unique(_grams(text)[0])] += 1
     share_clean, share_toxic = seen[0] / n_clean, seen[1] / n_toxic
     pooled = seen.sum(axis=0) / (n_toxic + n_clean)
     differs = np.abs(share_toxic - share_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean) + 1e-9)
@@ -59,7 +58,8 @@ def fit_noisy_or(texts: list[str | None], toxic: np.ndarray, features: int = 409
     place[chosen] = np.arange(len(chosen))
 
     columns, instances, documents, first = [], [], [], 0
-    for number, (slots, sentence, starts) in enumerate(grams):
+    for number, text in enumerate(texts):  # read again, as all runs of all texts would fill the driver
+        slots, sentence, starts = _grams(text)
         used = place[slots] >= 0
         columns.append(place[slots[used]])
         instances.append(sentence[used] + first)
