@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_RECODE = 256
-
 
 def filter_in(df: DataFrame, col: str, values: Sequence, negate: bool = False, keep_missing_when_negated: bool = True) -> DataFrame:
     """Rows whose ``col`` is in ``values`` (or not in them with ``negate``).
@@ -30,22 +28,12 @@ def filter_finite(df: DataFrame, col: str) -> DataFrame:
 
 
 def recode(df: DataFrame, col: str, mapping: Mapping, out: str | None = None) -> DataFrame:
-    """Replace listed values of ``col`` and keep the rest.
-
-    Small maps become one CASE expression; larger ones a join against the
-    mapping as a table, which Spark broadcasts when it is small.
-    """
+    """Replace listed values of ``col`` and keep the rest; a value listed with None becomes NULL."""
     target = out or col
-    if len(mapping) <= MAX_INLINE_RECODE:
-        expr = None
-        for k, v in mapping.items():
-            cond = F.col(col) == F.lit(k)
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-        return df.withColumn(target, F.col(col) if expr is None else expr.otherwise(F.col(col)))
-    spark = df.sparkSession
-    table = spark.createDataFrame(list(mapping.items()), ["__from", "__to"])
-    joined = df.join(table, df[col] == table["__from"], "left")
-    return joined.withColumn(target, F.coalesce(F.col("__to"), F.col(col))).drop("__from", "__to")
+    if not mapping:
+        return df.withColumn(target, F.col(col))
+    listed = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+    return df.withColumn(target, F.when(F.map_contains_key(listed, F.col(col)), listed[F.col(col)]).otherwise(F.col(col)))
 
 
 def value_counts(df: DataFrame, col: str, levels: Sequence | None = None) -> DataFrame:

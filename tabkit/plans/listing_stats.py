@@ -21,6 +21,7 @@ from tabkit.operators.distributions import (
     clopper_pearson,
     f_sf,
     norm_cdf,
+    norm_sf,
     norm_ppf,
     norm_ppf_array,
     qtukey,
@@ -123,7 +124,7 @@ def rank_sum_p(w: float, na: int, nb: int, tie_sum: float, has_ties: bool) -> fl
     if sigma == 0:
         return float("nan")
     z = (z - math.copysign(0.5, z) if z != 0 else 0.0) / sigma
-    return min(1.0, 2 * min(norm_cdf(z), 1 - norm_cdf(z)))
+    return min(1.0, 2 * min(norm_cdf(z), norm_sf(z)))
 
 
 @batch_udf("double")
@@ -132,13 +133,13 @@ def _rank_sum_p_udf(w: pd.Series, na: pd.Series, nb: pd.Series, ties: pd.Series,
 
 
 def adjust_bh(df: DataFrame, p: str, name: str = "p_adjusted") -> DataFrame:
-    """Benjamini-Hochberg: from the largest p down, the running minimum of p·m/rank, capped at 1.
+    """Benjamini-Hochberg: from the largest p down, the running minimum of p·m/rank, capped at 1.  Equal p share it.
 
     The input is a table of tests (one row per comparison), not data rows.
     """
     m = Window.partitionBy()
     by_p = Window.orderBy(F.col(p).asc_nulls_last())
-    desc = Window.orderBy(F.col(p).desc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    desc = Window.orderBy(F.col(p).desc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = df.withColumn("__m", F.count(F.col(p)).over(m)).withColumn("__r", F.row_number().over(by_p))
     out = out.withColumn("__x", F.col(p) * F.col("__m") / F.col("__r"))
     return out.withColumn(name, F.least(F.lit(1.0), F.min("__x").over(desc))).drop("__m", "__r", "__x")

@@ -98,8 +98,8 @@ def clean_zipcode(z: F.Column) -> F.Column:
     step = F.when(z.isin("", "-", "28"), F.lit(None).cast("string")).when(halves_equal, F.element_at(parts, 1)).otherwise(z)
     step = F.when(step.startswith("28"), step)
     return (
-        F.when(step.rlike(r"^28[0-9]{2}$"), F.concat(F.lit("280"), F.substring(step, 3, 2)))
-        .when(step.rlike(r"^280[0-9]{3}$"), F.concat(F.lit("28"), F.substring(step, 4, 3)))
+        F.when(step.rlike(r"^28[0-9]{2}\z"), F.concat(F.lit("280"), F.substring(step, 3, 2)))
+        .when(step.rlike(r"^280[0-9]{3}\z"), F.concat(F.lit("28"), F.substring(step, 4, 3)))
         .otherwise(step)
     )
 

@@ -38,7 +38,7 @@ SPLITS = [("train", 0.6), ("valid", 0.2), ("test", 0.2)]
 VOCABULARY_SIZE = 1000
 VECTOR_SIZE = 100
 WINDOW = 5
-MIN_COUNT = 5
+MIN_COUNT = 1
 SIMILAR_K = 10
 EXPANSION_K = 20
 
@@ -104,7 +104,12 @@ def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
         lambda c: F.col(f"p_{c}"),
     ).select("class", "auc")
     result = report.join(aucs, "class", "left").select("class", "precision", "recall", "f1", "support", "auc", "accuracy")
-    result = spark.createDataFrame(result.collect(), result.schema)
+    rows = [r.asDict() for r in result.collect()]
+    tested = [r for r in rows if r["class"] in CLASSES and r["auc"] is not None]
+    for r in rows:
+        if r["class"] == "weighted" and tested:
+            r["auc"] = sum(t["auc"] * t["support"] for t in tested) / sum(t["support"] for t in tested)
+    result = spark.createDataFrame(rows, result.schema)
     docs.unpersist()
     return result
 
@@ -121,7 +126,7 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_word_vectors(tokens: DataFrame, size: int = VECTOR_SIZE, window: int = WINDOW, min_count: int = MIN_COUNT) -> DataFrame:
     """Word vectors (skip-gram) as a table of (word, vector array)."""
-    partitions = max(1, min(8, tokens.rdd.getNumPartitions()))
+    partitions = max(1, tokens.rdd.getNumPartitions())
     model = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, seed=SEED, inputCol="tokens", outputCol="v",
         numPartitions=partitions, maxIter=1,

@@ -7,6 +7,8 @@ cluster's warehouse decides the storage location.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,13 +25,18 @@ def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, bucket
     from the written files instead of recomputing the whole plan after an
     executor loss.  ``bucket_by`` lays the files out by a key so later joins
     and groupings on it need no shuffle.
+
+    Each build writes a folder of its own in the warehouse, and the table then
+    points there.  A build so neither meets leftovers nor another build's
+    files.  Earlier folders stay for their readers.
     """
     spark = df.sparkSession
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer = df.repartition(n, bucket_by).write.mode("overwrite").format("parquet").bucketBy(n, bucket_by)
-    writer.saveAsTable(name)
+    writer.option("path", folder).saveAsTable(name)
     return spark.table(name)
 
 

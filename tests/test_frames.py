@@ -56,3 +56,11 @@ def test_pair_matrix_and_euclidean(spark):
     df = spark.createDataFrame([([0.0, 3.0], [4.0, 0.0])], "a array<double>, b array<double>")
     assert df.select(frames.euclidean("a", "b")).collect()[0][0] == pytest.approx(5.0)
     assert not math.isnan(df.select(frames.euclidean("a", "a")).collect()[0][0])
+
+
+def test_recode_to_missing(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    for extra in (0, 400):
+        mapping = {"a": None, **{f"x{i}": "y" for i in range(extra)}}
+        got = [r.k for r in frames.recode(rows, "k", mapping).collect()]
+        assert got == [None, "b", None]

@@ -259,3 +259,9 @@ def test_pca_matches_numpy(spark, sf001):
     scores = z @ vecs
     assert np.allclose(got[[f"pc{j + 1}" for j in range(z.shape[1])]].to_numpy(), scores, atol=1e-8)
     assert np.allclose(np.array(got.explained.iloc[0]), vals / vals.sum())
+
+
+def test_equal_p_values_share_their_adjustment(spark):
+    tests = spark.createDataFrame([(0.02,), (0.02,), (0.5,)], "p double")
+    got = sorted(r.p_adjusted for r in T.adjust_bh(tests, "p").collect())
+    assert got == pytest.approx([0.03, 0.03, 0.5])

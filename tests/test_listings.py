@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabkit.plans import listings as L
 from tests.oracle import assert_frames_match, duckdb_result
@@ -83,3 +84,8 @@ def test_density_close_to_exact_sum(spark, sf001):
         grp = grp.sort_values("point")
         assert np.allclose(grp["x"].to_numpy(), grid, rtol=1e-9, atol=1e-9)
         assert np.max(np.abs(grp["density"].to_numpy() - exact)) <= 0.01 * exact.max()
+
+
+def test_zipcode_with_a_final_newline_stays(spark):
+    rows = spark.createDataFrame([("2804\n",), ("2804",)], "z string")
+    assert [r.z for r in rows.select(L.clean_zipcode(F.col("z")).alias("z")).collect()] == ["2804\n", "28004"]

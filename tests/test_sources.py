@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tabkit.plans import fleet
-from tabkit.sources.tables import read_csv, read_jsonl, write_delimited_with_bom
+from tabkit.sources.tables import read_csv, read_jsonl, replace_table, write_delimited_with_bom
 from tabkit.plans.reviews import RAW_REVIEW_SCHEMA, load_review_files
 
 
@@ -55,3 +55,13 @@ def test_merge_is_idempotent(spark):
     once = {r.matricula: r.importe for r in fleet.merge_services(second, "merge_test").collect()}
     twice = {r.matricula: r.importe for r in fleet.merge_services(second, "merge_test").collect()}
     assert once == twice == {"A": 11.0, "B": 3.0, "C": 1.0}
+
+
+def test_a_table_can_be_built_again_over_leftovers(spark):
+    """A folder that an earlier session left behind, and a reader of the table's earlier build."""
+    place = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:") + "/built_again"
+    os.makedirs(place)
+    first = replace_table(spark.range(3), "built_again", "id", 2)
+    again = replace_table(spark.range(5), "built_again")
+    assert sorted(r.id for r in again.collect()) == [0, 1, 2, 3, 4]
+    assert first.count() == 3
