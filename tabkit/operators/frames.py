@@ -84,3 +84,24 @@ def euclidean(a: str | Column, b: str | Column) -> Column:
     cb = F.col(b) if isinstance(b, str) else b
     sq = F.zip_with(ca, cb, lambda x, y: (x - y) * (x - y))
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
+
+
+def distinct_estimates(df: DataFrame, by: str, value: str, name: str, exact_to: int = 100, lg_k: int = 14) -> DataFrame:
+    """Distinct non-null values of ``value`` per ``by``: estimated for large groups, exact up to ``exact_to``.
+
+    A mergeable sketch (2^``lg_k`` buckets, about 0.8% relative error) sends
+    one small summary per group and task over the network.  It can mistake two
+    values for one, so groups that it puts near ``exact_to`` or below are
+    counted again exactly; each of them has few distinct values to shuffle.
+    """
+    sketched = df.groupBy(by).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("__estimate"))
+    small = sketched.where(F.col("__estimate") <= 1.1 * exact_to).select(F.col(by).alias("__small"))
+    pairs = df.select(F.col(by).alias("__by"), F.col(value).alias("__value")).distinct()
+    counted = (
+        pairs.join(small, F.col("__by").eqNullSafe(F.col("__small")), "left_semi")
+        .groupBy("__by")
+        .agg(F.count("__value").alias("__exact"))
+    )
+    return sketched.join(counted, F.col(by).eqNullSafe(F.col("__by")), "left").select(
+        by, F.coalesce("__exact", "__estimate").alias(name)
+    )

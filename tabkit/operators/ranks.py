@@ -10,9 +10,10 @@ so the work spreads over all tasks however large or skewed a group is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -26,45 +27,32 @@ def exact_quantiles(
     """Linearly interpolated quantiles at position (n - 1)·p of each group's sorted non-null values.
 
     Returns one row per group with ``n`` and one column per probability
-    (named by ``names`` or ``q<p>``).  The values are ranked once by a
-    distributed sort; each quantile reads just the two rows around its
-    position through a join on the wanted positions.
+    (named by ``names`` or ``q<p>``).  Equal values collapse to one row with
+    their count before anything is sorted, so a common value costs no more
+    than a rare one.  Running counts then tell which value holds each wanted
+    position.
     """
     by = list(by)
     names = list(names) if names else [f"q{str(p).replace('.', '_')}" for p in probs]
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
-    numbered = global_row_number(vals, [*by, "__v"], name="__rn")
-    groups = numbered.groupBy(*by).agg(F.min("__rn").alias("__start"), F.count(F.lit(1)).alias("n"))
-    wanted = groups.select(
-        *by,
-        "n",
-        "__start",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-        ).alias("__q"),
-    ).select(
-        *by,
-        "n",
-        F.col("__q.qi").alias("qi"),
-        ((F.col("n") - 1) * F.col("__q.p")).alias("pos"),
-        "__start",
-    ).select(
-        *by,
-        "n",
-        "qi",
-        (F.col("pos") - F.floor("pos")).alias("frac"),
-        (F.col("__start") + F.floor("pos")).cast("bigint").alias("rn_lo"),
-        (F.col("__start") + F.ceil("pos")).cast("bigint").alias("rn_hi"),
-    )
-    positions = wanted.select(F.explode(F.array("rn_lo", "rn_hi")).alias("__rn")).distinct()
-    picked = numbered.join(positions, "__rn").select("__rn", "__v")
-    lo = picked.select(F.col("__rn").alias("rn_lo"), F.col("__v").alias("v_lo"))
-    hi = picked.select(F.col("__rn").alias("rn_hi"), F.col("__v").alias("v_hi"))
-    q = wanted.join(lo, "rn_lo").join(hi, "rn_hi").select(
-        *by, "n", "qi", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q")
-    )
-    out = q.groupBy(*by, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    return out.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    counts = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__t"))
+    ranked = running_total(counts, [*by, "__v"], "__t", "__before")
+    keys = [F.col(c).alias(f"__g{i}") for i, c in enumerate(by)]
+    groups = ranked.groupBy(*keys).agg(F.min("__before").alias("__start"), F.sum("__t").alias("n")).where("n > 0")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate(by)], F.lit(True))
+    first = F.col("__before") - F.col("__start")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((first <= position) & (position < first + F.col("__t")), F.col("__v")))
+
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ends = [end for i, p in enumerate(places) for end in (value_at(F.floor(p)).alias(f"__lo{i}"), value_at(F.ceil(p)).alias(f"__hi{i}"))]
+    found = ranked.join(groups, same).groupBy(*by, "n").agg(*ends)
+    quantiles = [
+        (F.col(f"__lo{i}") + (p - F.floor(p)) * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(name)
+        for i, (p, name) in enumerate(zip(places, names))
+    ]
+    return found.select(*by, "n", *quantiles)
 
 
 def running_total(df: DataFrame, order: Sequence[str], value: str, name: str = "running_before") -> DataFrame:
@@ -131,21 +119,15 @@ def mid_ranks(counts: DataFrame, value: str, count: str = "t", by: Sequence[str]
 
 
 def numbered_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "i") -> DataFrame:
-    """1-based position of each row within its group in ``order`` without a per-group window."""
+    """1-based position of each row within its group in ``order`` without a per-group window.
+
+    Rows that tie are told apart by a generated id, so copies of a common
+    value spread over several ranges.
+    """
     by = list(by)
-    numbered = global_row_number(df, [*by, *order], name="__g")
+    told_apart = df.withColumn("__tie", F.monotonically_increasing_id())
+    numbered = global_row_number(told_apart, [*by, *order, "__tie"], name="__g").drop("__tie")
     if not by:
         return numbered.withColumnRenamed("__g", name)
     starts = numbered.groupBy(*by).agg(F.min("__g").alias("__s"))
     return numbered.join(starts, by).withColumn(name, F.col("__g") - F.col("__s") + 1).drop("__g", "__s")
-
-
-def pandas_map(fn, return_type="double"):
-    """Vectorised scalar function over Arrow batches (NumPy/pandas inside each task)."""
-
-    @F.pandas_udf(return_type)
-    def apply(*cols: pd.Series) -> pd.Series:
-        return pd.Series([fn(*vals) for vals in zip(*cols)], dtype="float64" if return_type == "double" else None)
-
-    return apply
-

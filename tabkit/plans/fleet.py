@@ -194,7 +194,6 @@ def key_violations(raw: DataFrame, entity: str, key: F.Column, attributes: list[
     )
     per_tuple = (
         keyed.where(F.col("key_value").isNotNull())
-        .repartition("key_value")
         .groupBy("key_value", *attributes)
         .agg(F.count(F.lit(1)).alias("__n"))
     )
@@ -246,6 +245,28 @@ SELECT moneda, count(*) AS services, count(importe) AS priced, avg(importe) AS m
 """
 
 
+def fleet_service_cost_by_car(spark: SparkSession, folder: str) -> DataFrame:
+    """Service count, total and mean cost per car and currency, with the car's brand and group."""
+    raw = _raw(spark, folder)
+    per_car = services(raw).groupBy("matricula", "moneda").agg(
+        F.count(F.lit(1)).alias("services"),
+        F.count("importe").alias("priced"),
+        F.sum("importe").alias("total_importe"),
+        F.avg("importe").alias("mean_importe"),
+    )
+    return per_car.join(cars(raw).select("matricula", "marca", "grupo"), "matricula", "left").select(
+        "matricula", "moneda", "marca", "grupo", "services", "priced", "total_importe", "mean_importe"
+    )
+
+
+SERVICE_COST_BY_CAR_SQL = f"""
+WITH c AS ({CARS_SQL}), s AS ({SERVICES_SQL})
+SELECT s.matricula, s.moneda, any_value(c.marca) AS marca, any_value(c.grupo) AS grupo, count(*) AS services,
+  count(importe) AS priced, sum(importe) AS total_importe, avg(importe) AS mean_importe
+FROM s LEFT JOIN c ON c.matricula = s.matricula GROUP BY s.matricula, s.moneda
+"""
+
+
 # ---------------------------------------------------------------- normalised model
 
 

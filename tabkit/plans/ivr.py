@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.columns import clean_integer, elapsed, routing_class, utc_date_key
+from tabkit.operators.frames import distinct_estimates
 from tabkit.operators.neighbours import previous_and_next
 from tabkit.operators.rows import global_row_number, keep_first, top_n, total_order
 from tabkit.sources.tables import read_table, replace_table
@@ -326,23 +327,21 @@ def ivr_recontact_by_step(spark: SparkSession, folder: str) -> DataFrame:
     neighbour and gets both flags.  Flags are then the maximum over the
     call's rows.
     """
-    calls, modules, steps = _inputs(spark, folder)
-    detail = call_detail(calls, modules, steps)
-    rows = detail.select(
-        F.col("calls_ivr_id").alias("ivr_id"),
-        F.col("calls_phone_number").alias("phone_number"),
-        F.col("calls_start_date").alias("start_date"),
-        F.col("calls_end_date").alias("end_date"),
-        "module_sequece",
-        "step_sequence",
-        *STEP_TEXT_COLUMNS,
+    # a call's rows follow each other, so only whether it has a second one matters
+    per_call = call_detail(*_inputs(spark, folder)).groupBy(F.col("calls_ivr_id").alias("ivr_id")).agg(
+        F.any_value("calls_phone_number").alias("phone_number"),
+        F.any_value("calls_start_date").alias("start_date"),
+        F.any_value("calls_end_date").alias("end_date"),
+        F.count(F.lit(1)).alias("steps"),
+    )
+    own_neighbour = (
+        F.col("phone_number").isNotNull() & (F.col("steps") > 1) & (elapsed("end_date", "start_date", "HOUR") <= RECONTACT_HOURS)
     )
-    tie = ["ivr_id", "module_sequece", "step_sequence", *STEP_TEXT_COLUMNS]
-    flagged = recontact_flags(rows, tie=tie)
-    return flagged.groupBy("ivr_id").agg(
-        F.any_value("phone_number").alias("phone_number"),
-        F.max("repeated_phone_24H").cast("int").alias("repeated_phone_24H"),
-        F.max("cause_recall_phone_24H").cast("int").alias("cause_recall_phone_24H"),
+    flagged = recontact_flags(per_call)
+    return flagged.select(
+        "ivr_id",
+        "phone_number",
+        *[F.when(own_neighbour, 1).otherwise(F.col(c)).cast("int").alias(c) for c in ("repeated_phone_24H", "cause_recall_phone_24H")],
     )
 
 
@@ -415,19 +414,12 @@ SELECT ivr_id, coalesce(total_duration, -999999)::BIGINT AS total_duration_clean
 """
 
 
-def ivr_daily_callers_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
-    """Distinct callers per UTC day from mergeable HLL sketches, and exact calls.
-
-    The sketch (2^``lg_k`` buckets, about 0.8% relative error) keeps exact
-    coupon lists for small days, so days with few callers come out exact.
-    Sketches aggregate partially before the shuffle: only one small sketch
-    per day and task crosses the network.
-    """
-    calls = read_table(spark, folder, "ivr_calls")
-    return calls.groupBy(utc_date_key("start_date", spark).alias("start_date_id")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("phone_number", lg_k)).alias("approx_callers"),
-        F.count_distinct("ivr_id").alias("calls"),
-    )
+def ivr_daily_callers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct callers per UTC day, estimated on days with more than 100, and exact calls."""
+    calls = read_table(spark, folder, "ivr_calls").withColumn("start_date_id", utc_date_key("start_date", spark))
+    callers = distinct_estimates(calls, "start_date_id", "phone_number", "approx_callers").withColumnRenamed("start_date_id", "day")
+    per_day = calls.groupBy("start_date_id").agg(F.count_distinct("ivr_id").alias("calls"))
+    return per_day.join(callers, F.col("start_date_id").eqNullSafe(F.col("day"))).select("start_date_id", "approx_callers", "calls")
 
 
 DAILY_CALLERS_SQL = """
@@ -461,13 +453,13 @@ def ivr_duration_quantiles_approx(spark: SparkSession, folder: str, accuracy: in
 def ivr_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Module and step keys held by more than one row, with their distinct row counts.
 
-    Rows are hash-partitioned by the key once; counting distinct rows and
-    then keys reuses that partitioning, so each table shuffles once.
+    Equal rows are counted before any shuffle, so a key repeated many times
+    stays small; only keys and counts then move to their key.
     """
     _, modules, steps = _inputs(spark, folder)
 
     def violations(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-        per_row = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         per_key = per_row.groupBy(*keys).agg(
             F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
@@ -572,6 +564,28 @@ FROM s GROUP BY 1, 2
 """.replace("{summary}", SUMMARY_SQL)
 
 
+def ivr_repeat_callers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the phones that called again within 24 hours, with their calls and repeats that day.
+
+    A repeat counts on the day it starts.
+    """
+    summary = call_summary(call_detail(*_inputs(spark, folder)))
+    return (
+        summary.where(F.col("phone_number").isNotNull())
+        .groupBy(utc_date_key("start_date", spark).alias("start_date_id"), "phone_number")
+        .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("repeated_phone_24H") == 1).alias("repeat_calls"))
+        .where("repeat_calls > 0")
+    )
+
+
+REPEAT_CALLERS_DAILY_SQL = """
+WITH s AS ({summary})
+SELECT strftime(start_date, '%Y%m%d') AS start_date_id, phone_number, count(*) AS calls,
+  count(*) FILTER (WHERE repeated_phone_24H = 1) AS repeat_calls
+FROM s WHERE phone_number IS NOT NULL GROUP BY 1, 2 HAVING count(*) FILTER (WHERE repeated_phone_24H = 1) > 0
+""".replace("{summary}", SUMMARY_SQL)
+
+
 def ivr_module_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per module name: calls passing through it, module rows and their mean and total duration.
 

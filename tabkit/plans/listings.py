@@ -375,11 +375,13 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__hi"),
     )
-    joined = vals.join(fences, by)
+    per_value = vals.groupBy(F.col(by).alias("__by"), "v").agg(F.count(F.lit(1)).alias("__t"))
+    joined = per_value.join(fences, F.col("__by").eqNullSafe(F.col(by)))
+    outside = (F.col("v") < F.col("__lo")) | (F.col("v") > F.col("__hi"))
     agg = joined.groupBy(by, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("__lo"), F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= F.col("__hi"), F.col("v"))).alias("whisker_high"),
-        F.count_if((F.col("v") < F.col("__lo")) | (F.col("v") > F.col("__hi"))).alias("outliers"),
+        F.sum(F.when(outside, F.col("__t")).otherwise(0)).alias("outliers"),
     )
     return agg.select(by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
@@ -401,6 +403,20 @@ GROUP BY q.room_type, n, q1, median, q3
 """
 
 
+def listings_price_per_m2_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of the nightly price per square metre in each neighbourhood of the analysis table."""
+    priced = clean(spark, folder).select("neighbourhood", (F.col("price") / F.col("square_meters")).alias("per_m2"))
+    quartiles = exact_quantiles(priced, "per_m2", [0.25, 0.5, 0.75], by=["neighbourhood"], names=["q1", "median", "q3"])
+    return quartiles.withColumnRenamed("n", "listings")
+
+
+PRICE_PER_M2_SQL = f"""
+WITH v AS (SELECT neighbourhood, price / square_meters AS x FROM ({CLEAN_SQL}) WHERE price IS NOT NULL AND square_meters IS NOT NULL)
+SELECT neighbourhood, count(*) AS listings, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+  quantile_cont(x, 0.75) AS q3 FROM v GROUP BY neighbourhood
+"""
+
+
 def kernel_density(df: DataFrame, value: str, by: str, points: int = 512, resolution: int = 200) -> DataFrame:
     """Gaussian kernel density per group on ``points`` equally spaced points.
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tabkit.functions.stemmer import porter_stem
 from tabkit.functions.text import TOKEN_PATTERN, count_substring, strip_punctuation
 from tabkit.functions.vectorized import batch_udf
+from tabkit.operators.frames import distinct_estimates
 from tabkit.operators.metrics import classification_report, one_vs_rest_auc
 from tabkit.operators.rows import global_row_number, top_n
 from tabkit.sources.tables import read_table, replace_table
@@ -238,11 +239,21 @@ def review_star_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def review_product_reviewers_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
-    """Exact review count and sketch-estimated distinct reviewers per product."""
-    return reviews(spark, folder).groupBy("asin").agg(
+def review_product_reviewers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact review count per product, and its distinct reviewers, estimated where there are more than 100."""
+    rows = reviews(spark, folder)
+    reviewers = distinct_estimates(rows, "asin", "reviewer_id", "approx_reviewers").withColumnRenamed("asin", "product")
+    counts = rows.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"))
+    return counts.join(reviewers, F.col("asin").eqNullSafe(F.col("product"))).select("asin", "reviews", "approx_reviewers")
+
+
+def review_sentiment_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of positive, neutral and negative reviews per product by the rule-based sentiment."""
+    score = lexicon_score(F.col("review_text"), POSITIVE_WORDS, NEGATIVE_WORDS)
+    labelled = reviews(spark, folder).where(F.col("review_text").isNotNull()).select("asin", sentiment_label(score).alias("sentiment"))
+    return labelled.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", lg_k)).alias("approx_reviewers"),
+        *[(F.count_if(F.col("sentiment") == c) / F.count(F.lit(1))).alias(f"{c}_share") for c in ("positive", "neutral", "negative")],
     )
 
 
@@ -369,3 +380,12 @@ s AS (SELECT unnest([1.0, 2.0, 3.0, 4.0, 5.0])::DOUBLE AS overall),
 a AS (SELECT coalesce(s.overall, c.overall) AS overall, coalesce(c.count, 0) AS count FROM s FULL JOIN c ON s.overall = c.overall)
 SELECT overall, count, count / total AS share, high / total AS share_high, low / total AS share_low FROM a, tot
 """
+
+SENTIMENT_BY_PRODUCT_SQL = f"""
+WITH t AS ({LEXICON_SENTIMENT_SQL}), r AS (SELECT asin, lower(review_text) AS x FROM reviews WHERE review_text IS NOT NULL),
+l AS (SELECT DISTINCT lower(review_text) AS x, sentiment FROM t)
+SELECT asin, count(*) AS reviews, (count(*) FILTER (WHERE sentiment = 'positive')) / count(*) AS positive_share,
+  (count(*) FILTER (WHERE sentiment = 'neutral')) / count(*) AS neutral_share,
+  (count(*) FILTER (WHERE sentiment = 'negative')) / count(*) AS negative_share
+FROM r JOIN l USING (x) GROUP BY asin
+"""

@@ -15,6 +15,7 @@ EXACT = [
     ("fleet_policy_report", fleet.fleet_policy_report, fleet.POLICY_REPORT_SQL),
     ("fleet_key_violations", fleet.fleet_key_violations, fleet.KEY_VIOLATIONS_SQL),
     ("fleet_service_cost_by_currency", fleet.fleet_service_cost_by_currency, fleet.SERVICE_COST_SQL),
+    ("fleet_service_cost_by_car", fleet.fleet_service_cost_by_car, fleet.SERVICE_COST_BY_CAR_SQL),
     ("fleet_normalize", fleet.fleet_normalize, fleet.NORMALIZE_SQL),
     ("happiness_top_country", happiness.happiness_top_country, happiness.TOP_COUNTRY_SQL),
     ("happiness_region_leaders", happiness.happiness_region_leaders, happiness.REGION_LEADERS_SQL),

@@ -20,6 +20,7 @@ EXACT = [
     ("ivr_call_numbering", ivr.ivr_call_numbering, ivr.CALL_NUMBERING_SQL, ["ivr_id"]),
     ("ivr_top_callers", ivr.ivr_top_callers, ivr.TOP_CALLERS_SQL, ["rank"]),
     ("ivr_recontact_report", ivr.ivr_recontact_report, ivr.RECONTACT_REPORT_SQL, None),
+    ("ivr_repeat_callers_daily", ivr.ivr_repeat_callers_daily, ivr.REPEAT_CALLERS_DAILY_SQL, ["start_date_id", "phone_number"]),
     ("ivr_module_stats", ivr.ivr_module_stats, ivr.MODULE_STATS_SQL, ["module_name"]),
     ("ivr_step_error_rates", ivr.ivr_step_error_rates, ivr.STEP_ERROR_RATES_SQL, ["step_name"]),
 ]

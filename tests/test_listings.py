@@ -23,6 +23,7 @@ EXACT = [
     ("listings_top_neighbourhoods_by_price", L.listings_top_neighbourhoods_by_price, L.TOP_NEIGHBOURHOODS_BY_PRICE_SQL, None),
     ("listings_neighbourhood_profile", L.listings_neighbourhood_profile, L.NEIGHBOURHOOD_PROFILE_SQL, None),
     ("listings_price_histogram", L.listings_price_histogram, L.PRICE_HISTOGRAM_SQL, ["bin"]),
+    ("listings_price_per_m2_by_neighbourhood", L.listings_price_per_m2_by_neighbourhood, L.PRICE_PER_M2_SQL, ["neighbourhood"]),
     ("listings_price_box_stats", L.listings_price_box_stats, L.PRICE_BOX_STATS_SQL, None),
 ]
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tabkit.operators.frames import distinct_estimates
 from tabkit.operators.ranks import exact_quantiles, mid_ranks, numbered_within
 
 
@@ -46,3 +48,21 @@ def test_numbered_within_groups(values):
     for g, grp in got.groupby("g"):
         assert sorted(grp.i.tolist()) == list(range(1, len(grp) + 1))
         assert grp.sort_values("i").v.is_monotonic_increasing
+
+
+def test_common_value_spreads_over_ranges(spark):
+    # made-up values, nine in ten of them equal
+    df = spark.range(20_000).selectExpr("'g' AS g", "CASE WHEN id % 10 = 0 THEN double(id) ELSE 5.0 END AS v")
+    numbered = numbered_within(df, ["g"], ["v"], name="i")
+    assert sorted(r.i for r in numbered.select("i").collect()) == list(range(1, 20_001))
+    held = numbered.where("v = 5").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert held.max() < 9_000
+
+
+def test_small_distinct_counts_are_exact(spark):
+    # made-up groups of just 100 values, and one large group; a missing key is a group too
+    small = spark.range(2_000_000).selectExpr("id div 100 AS g", "uuid() AS v")
+    assert distinct_estimates(small.checkpoint(), "g", "v", "n").where("n <> 100").isEmpty()
+    large = spark.range(50_000).selectExpr("CAST(NULL AS BIGINT) AS g", "id AS v").union(spark.sql("SELECT 1L, CAST(NULL AS BIGINT)"))
+    got = {r.g: r.n for r in distinct_estimates(large, "g", "v", "n").collect()}
+    assert got[1] == 0 and abs(got[None] - 50_000) < 2_500

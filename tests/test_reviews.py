@@ -16,6 +16,7 @@ EXACT = [
     ("review_term_weights", R.review_term_weights, R.TERM_WEIGHTS_SQL, ["rank"]),
     ("review_lexicon_sentiment", R.review_lexicon_sentiment, R.LEXICON_SENTIMENT_SQL, ["review_text"]),
     ("review_preprocess", R.review_preprocess, R.PREPROCESS_SQL, ["review_text"]),
+    ("review_sentiment_by_product", R.review_sentiment_by_product, R.SENTIMENT_BY_PRODUCT_SQL, ["asin"]),
     ("review_star_counts", R.review_star_counts, R.STAR_COUNTS_SQL, ["overall"]),
 ]
 
