@@ -33,8 +33,3 @@ def strip_punctuation(text: str | Column) -> Column:
 def count_substring(text: str | Column, term: str) -> Column:
     """Non-overlapping occurrences of ``term``, inside longer words too."""
     return F.regexp_count(_col(text), F.lit(re.escape(term)))
-
-
-def split_words(text: str | Column) -> Column:
-    """Words of a text split on runs of white space, empty pieces removed."""
-    return F.filter(F.split(_col(text), r"\s+"), lambda w: F.length(w) > 0)
