@@ -18,21 +18,25 @@ CLASSES = 64  # the last stands for the ends of a text
 
 
 class Vocabulary(NamedTuple):
-    """Known words by sorted hash, each with its class and its logarithmic share of that class."""
+    """The frequent words by sorted hash, each with its class and its logarithmic share of that class.
+
+    All other words form a class of their own; ``rare_share`` is the share of
+    one that occurs once.
+    """
 
     hashes: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
     rare_share: float
 
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Classes and shares of the text's words."""
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Classes and shares of the text's words, and the rare ones among them."""
         found = word_hashes(words(text)).view(np.int64)
         if not len(self.hashes):
-            return np.full(len(found), CLASSES - 2), np.full(len(found), self.rare_share)
+            return np.full(len(found), CLASSES - 2), np.full(len(found), self.rare_share), found
         at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
         known = self.hashes[at] == found
-        return np.where(known, self.classes[at], CLASSES - 2), np.where(known, self.shares[at], self.rare_share)
+        return np.where(known, self.classes[at], CLASSES - 2), np.where(known, self.shares[at], self.rare_share), found[~known]
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,18 +47,19 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": hashes.view(np.int64), "n": counts})
 
 
-def build_vocabulary(docs: DataFrame, scratch: Scratch, size: int = 50_000) -> Vocabulary:
-    """Count all words of all ``docs`` and sort them into classes.
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (a hash) and ``n``, how often it occurs, for all words of all ``docs``."""
+    return docs.select("text").mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def build_vocabulary(counts: DataFrame, size: int = 50_000) -> Vocabulary:
+    """Sort the counted words into classes.
 
     The most frequent words have classes of their own, the rest of the ``size``
     most frequent share classes of similar frequency, and all others are one class.
     """
-    counts = scratch.keep(
-        docs.select("text").mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
-    )
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    scratch.drop("word-counts")
     own = (CLASSES - 2) * 3 // 4
     rank = np.arange(len(top))
     reached = np.cumsum(top["n"].to_numpy(float)[own:])
@@ -63,8 +68,7 @@ def build_vocabulary(docs: DataFrame, scratch: Scratch, size: int = 50_000) -> V
     held = np.bincount(classes, top["n"], minlength=CLASSES)
     order = np.argsort(top["word"].to_numpy())
     shares = np.log(top["n"].to_numpy(float) / np.maximum(held[classes], 1))
-    # a rare word's share: all rare words alike, and one more not seen yet
-    return Vocabulary(top["word"].to_numpy()[order], classes[order], shares[order], -float(np.log(distinct - len(top) + 1)))
+    return Vocabulary(top["word"].to_numpy()[order], classes[order], shares[order], -float(np.log(max(1, total - top["n"].sum()))))
 
 
 def _windows(classes: np.ndarray) -> np.ndarray:
@@ -119,13 +123,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     chance given its neighbours, summed) and ``per_word`` (its mean).  Word
     counts and neighbour counts cover all documents.  The network sees the
     neighbour counts, whose number has a fixed bound, so it too learns from all.
+    It predicts a word's class; the word's share of its class comes from its own
+    count.  Tasks hold the counts of frequent words, a join brings those of the others.
 
     Missing and empty texts have no words, a sum of 0 and no mean.  Repeated
     rows count as often as they occur.  Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    vocabulary = spark.sparkContext.broadcast(tuple(build_vocabulary(texts, Scratch(spark, "pseudo-likelihood"))))
+    scratch = Scratch(spark, "pseudo-likelihood")
+    word_counts = scratch.keep(count_words(texts), "word-counts")
+    vocabulary = spark.sparkContext.broadcast(tuple(build_vocabulary(word_counts)))
 
     def count_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, total = Vocabulary(*vocabulary.value), np.zeros(CLASSES**3, dtype=np.int64)
@@ -143,15 +151,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, chances = Vocabulary(*vocabulary.value), network.value
         for batch in batches:
-            sizes, sums = [], []
+            sizes, sums, others = [], [], []
             for text in batch["text"]:
-                classes, shares = known.read(text)
+                classes, shares, rare = known.read(text)
                 sizes.append(len(classes))
                 sums.append(float(chances[_windows(classes)].sum(dtype=float) + shares.sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "log_likelihood": sums})
+                others.append(rare)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "summed": sums, "rare": others})
 
-    scored = texts.mapInPandas(score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    scored = scratch.keep(
+        texts.mapInPandas(score, "doc_id long, n_words long, summed double, rare array<long>").withColumn("row", F.monotonically_increasing_id()),
+        "scored",
+    )
+    # a word that occurs once already has its share
+    repeated = word_counts.where("n > 1").select("word", F.ln("n").alias("more"))
+    rare = scored.select("row", F.explode("rare").alias("word")).join(repeated, "word").groupBy("row").agg(F.sum("more").alias("more"))
+    total = F.col("summed") + F.coalesce("more", F.lit(0.0))
+    return (
+        scored.select("doc_id", "n_words", "summed", "row")
+        .join(rare, "row", "left")
+        .select("doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"))
+    )
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
