@@ -16,7 +16,7 @@ never sends one phone's calls to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions.columns import clean_integer, elapsed, routing_class, utc_date_key
@@ -624,3 +624,72 @@ SELECT step_name, count(*) AS steps, count(step_description_error) AS errors,
   count(step_description_error) / count(*) AS error_rate
 FROM (SELECT DISTINCT * FROM ivr_steps) GROUP BY step_name
 """
+
+
+# ---------------------------------------------------------------- menu paths and recorded totals
+
+
+def ivr_call_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls whose recorded duration, module count or module list disagrees with their times and module rows."""
+    calls = latest_calls(read_table(spark, folder, "ivr_calls"))
+    modules = read_table(spark, folder, "ivr_modules").distinct()
+    place = F.struct(F.col("module_sequece").isNull(), "module_sequece", F.col("module_name").alias("name"))
+    names = F.array_sort(F.collect_list(F.when(F.col("module_name").isNotNull(), place)))
+    per_call = modules.groupBy("ivr_id").agg(F.count(F.lit(1)).alias("n"), names.alias("places"))
+    seconds = F.expr("(unix_micros(end_date) - unix_micros(start_date)) div 1000000")
+    listed = F.when(F.size("places") > 0, F.array_join("places.name", "; "))
+    check = lambda name, recorded, found: F.struct(
+        F.lit(name).alias("check_name"), recorded.cast("string").alias("recorded"), found.cast("string").alias("found")
+    )
+    checks = F.array(
+        check("duration", F.col("total_duration"), seconds),
+        check("module_count", F.col("steps_module"), F.coalesce("n", F.lit(0))),
+        check("module_names", F.col("module_aggregation"), listed),
+    )
+    return calls.join(per_call, "ivr_id", "left").select("ivr_id", F.inline(checks)).where(~F.col("recorded").eqNullSafe(F.col("found")))
+
+
+CALL_RECONCILIATION_SQL = f"""
+WITH c AS ({CALLS_LATEST_SQL}),
+m AS (SELECT ivr_id, count(*) AS n, string_agg(module_name, '; ' ORDER BY module_sequece NULLS LAST, module_name) AS names
+  FROM (SELECT DISTINCT * FROM ivr_modules) GROUP BY ivr_id),
+k AS (SELECT * FROM c LEFT JOIN m USING (ivr_id)),
+a AS (SELECT ivr_id, 'duration' AS check_name, total_duration::VARCHAR AS recorded,
+    ((epoch_us(end_date) - epoch_us(start_date)) // 1000000)::VARCHAR AS found FROM k
+  UNION ALL SELECT ivr_id, 'module_count', steps_module::VARCHAR, coalesce(n, 0)::VARCHAR FROM k
+  UNION ALL SELECT ivr_id, 'module_names', module_aggregation, names FROM k)
+SELECT * FROM a WHERE recorded IS DISTINCT FROM found
+"""
+
+
+def ivr_module_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves from each menu module to the next, with entries and exits.
+
+    Counts per call come first, on the layout that ordering a call's modules needs anyway.
+    """
+    modules = read_table(spark, folder, "ivr_modules").distinct()
+    path = Window.partitionBy("ivr_id").orderBy(F.col("module_sequece").asc_nulls_last(), F.col("module_name").asc_nulls_last())
+    name = F.col("module_name")
+    move = lambda start, end: F.struct(start.alias("from_module"), end.alias("to_module"))
+    placed = modules.select(
+        "ivr_id", name, F.lag(F.struct(name)).over(path).alias("before"), F.lead(F.lit(True)).over(path).isNull().alias("last")
+    )
+    entered = move(F.when(F.col("before").isNull(), "(start)").otherwise(F.col("before.module_name")), name)
+    left = F.when(F.col("last"), move(name, F.lit("(end)")))
+    moves = placed.select("ivr_id", F.inline(F.array_compact(F.array(entered, left))))
+    per_call = moves.groupBy("ivr_id", "from_module", "to_module").agg(F.count(F.lit(1)).alias("n"))
+    flow = per_call.groupBy("from_module", "to_module").agg(F.sum("n").alias("moves"), F.count("ivr_id").alias("calls"))
+    return flow.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_module")))
+
+
+MODULE_FLOW_SQL = """
+WITH m AS (SELECT ivr_id, module_name,
+    row_number() OVER w AS place, lag(module_name) OVER w AS before, count(*) OVER (PARTITION BY ivr_id) AS n
+  FROM (SELECT DISTINCT * FROM ivr_modules)
+  WINDOW w AS (PARTITION BY ivr_id ORDER BY module_sequece NULLS LAST, module_name NULLS LAST)),
+v AS (SELECT ivr_id, CASE WHEN place = 1 THEN '(start)' ELSE before END AS from_module, module_name AS to_module FROM m
+  UNION ALL SELECT ivr_id, module_name, '(end)' FROM m WHERE place = n)
+SELECT from_module, to_module, count(*) AS moves, count(DISTINCT ivr_id) AS calls,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_module) AS share
+FROM v GROUP BY from_module, to_module
+"""

@@ -15,18 +15,22 @@ yet settled search twice as many slabs in the next round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.operators.frames import euclidean
 from tabkit.operators.linear import complete
 from tabkit.operators.rows import global_row_number, keep_first
-from tabkit.plans.listing_stats import principal_components, standardise
-from tabkit.plans.listings import clean
+from tabkit.plans.listing_stats import IMPUTATION_FEATURES, column_scales, impute_by_model, principal_components, standardise
+from tabkit.plans.listings import CLEAN_COLUMNS, clean
 from tabkit.session import ensure_checkpoint_dir
 
 SPACE_COLUMNS = ["accommodates", "bathrooms", "bedrooms", "beds", "price", "square_meters"]
+GIVEN_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("listing_id", "neighbourhood")]
 SLAB_SIZE = 64
 MAX_ROUNDS = 40
 
@@ -161,3 +165,40 @@ def listings_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     rows = space_rows(spark, folder)
     z, kept = standardise(rows, SPACE_COLUMNS)
     return nearest_neighbours(z, "listing_id", [f"z_{c}" for c in kept], k)
+
+
+def nearest_to_given(points: DataFrame, key: str, given: DataFrame, cols: list[str], k: int = 5) -> DataFrame:
+    """The ``k`` rows of ``points`` nearest to each row of ``given``, a query set that fits in memory.
+
+    Columns count in units of their deviation over ``points``.  Every task
+    compares its rows with all queries, batch by batch, and keeps the best
+    ``k`` of each.  Returns the columns of ``given`` with ``rank``, ``key``
+    and ``distance``; ties go to the smaller key.
+    """
+    scales = column_scales(points, cols)
+    queries = given.toPandas()
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = pd.DataFrame({"query": [], key: [], "distance": []}).astype({"query": "int64", key: "int64"})
+        for batch in filter(len, batches):
+            squares = np.zeros((len(batch), len(queries)))
+            for c, (_, deviation) in scales.items():
+                squares += ((batch[c].to_numpy(float)[:, None] - queries[c].to_numpy(float)) / deviation) ** 2
+            place = min(k, len(batch)) - 1
+            row, query = np.nonzero(squares <= np.partition(squares, place, axis=0)[place])
+            found = pd.DataFrame({"query": query, key: batch[key].to_numpy()[row], "distance": np.sqrt(squares[row, query])})
+            kept = pd.concat([kept, found]).sort_values(["query", "distance", key]).groupby("query").head(k)
+        yield kept
+
+    found = points.select(key, *cols).mapInPandas(best, f"query long, {key} long, distance double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", key))
+    named = given.sparkSession.createDataFrame(queries.assign(query=range(len(queries))), given.schema.add("query", "long"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).join(named, "query").select(*given.columns, "rank", key, "distance")
+
+
+def similar_to_given(spark: SparkSession, folder: str, given: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most similar listings of each described flat; missing areas of listings are estimated first."""
+    filled = impute_by_model(clean(spark, folder), "square_meters", IMPUTATION_FEATURES, "filled").withColumn("square_meters", F.col("filled"))
+    order = [F.col("price").desc(), *(F.col(c).asc() for c in CLEAN_COLUMNS if c not in ("listing_id", "price"))]
+    searched = keep_first(filled.where(complete(GIVEN_COLUMNS)).select(*CLEAN_COLUMNS), ["listing_id"], order)
+    return nearest_to_given(searched, "listing_id", given, GIVEN_COLUMNS, k)

@@ -9,6 +9,7 @@ Distribution functions then run on the few aggregated numbers.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from tabkit.operators.distributions import (
     qtukey,
     tukey_sf,
 )
+from tabkit.functions.columns import count_items
 from tabkit.functions.vectorized import batch_udf
 from tabkit.operators.frames import pair_matrix
 from tabkit.operators.linear import complete, fit_ols, fit_table
@@ -36,8 +38,11 @@ from tabkit.plans.listings import clean, listings
 LINEAR_FEATURES = ["accommodates", "bathrooms", "bedrooms", "square_meters"]
 IMPUTATION_FEATURES = ["accommodates", "bathrooms", "bedrooms", "beds", "price", "review_scores_rating"]
 CORRELATION_COLUMNS = ["accommodates", "bathrooms", "bedrooms", "beds", "price", "square_feet"]
+GAP_TOLERANT_COLUMNS = [
+    "accommodates", "bathrooms", "bedrooms", "beds", "security_deposit", "cleaning_fee", "price", "guests_included",
+    "extra_people", "review_scores_rating", "latitude", "longitude", "n_amenities",
+]
 CLUSTER_HEIGHT = 0.4
-MAX_LINKED_GROUPS = 5000
 
 
 # ---------------------------------------------------------------- rank tests
@@ -314,48 +319,45 @@ def listings_area_distance_matrix(spark: SparkSession, folder: str) -> DataFrame
     return distance_matrix(tukey_hsd(rows, "square_meters", "neighbourhood"), groups)
 
 
-def complete_linkage(names: list[str], dist: dict[tuple[str, str], float], height: float) -> dict[str, str]:
-    """Complete-linkage clustering cut at ``height``; each name maps to its cluster's smallest name.
+def linkage_merges(names: list[str], dist: dict[tuple[str, str], float]) -> list[tuple[float, list[str], list[str]]]:
+    """Complete-linkage merges from single names to one cluster: height and the members of both clusters.
 
-    Repeatedly merges the two clusters with the smallest maximum pairwise
-    distance (ties: the pair holding the smallest names) while that distance
-    is at most ``height``.
+    Each merges the two clusters whose members are at most the least distance
+    apart; ties go to the clusters with the smallest names.  ``names`` are in
+    order, and a cluster keeps the place of its smallest name.  An undefined
+    distance keeps clusters apart.
     """
-    clusters = [[n] for n in sorted(names)]
-
-    def d(a: str, b: str) -> float:
-        return 0.0 if a == b else dist[(a, b) if (a, b) in dist else (b, a)]
-
-    while len(clusters) > 1:
-        best = None
-        for i in range(len(clusters)):
-            for j in range(i + 1, len(clusters)):
-                h = max(d(x, y) for x in clusters[i] for y in clusters[j])
-                key = (h, min(clusters[i][0], clusters[j][0]), max(clusters[i][0], clusters[j][0]))
-                if best is None or key < best[0]:
-                    best = (key, i, j)
-        (h, _, _), i, j = best
-        if h > height:
-            break
-        merged = sorted(clusters[i] + clusters[j])
-        clusters = [c for k, c in enumerate(clusters) if k not in (i, j)] + [merged]
-        clusters.sort(key=lambda c: c[0])
-    return {n: c[0] for c in clusters for n in c}
+    apart = np.array([[np.inf if a == b else dist[(a, b) if (a, b) in dist else (b, a)] for b in names] for a in names], dtype=float)
+    apart[np.isnan(apart)] = np.inf
+    members = [[name] for name in names]
+    merges = []
+    while np.isfinite(apart).any():
+        i, j = sorted(divmod(int(np.argmin(apart)), len(names)))
+        merges.append((float(apart[i, j]), members[i], members[j]))
+        members[i] = sorted(members[i] + members[j], key=names.index)
+        apart[i] = apart[:, i] = np.maximum(apart[i], apart[j])
+        apart[j] = apart[:, j] = np.inf
+    return merges
+
+
+def complete_linkage(names: list[str], dist: dict[tuple[str, str], float], height: float) -> dict[str, str]:
+    """Complete-linkage clusters cut at ``height``; each name maps to its cluster's smallest name."""
+    labels = {name: name for name in names}
+    for reached, first, second in linkage_merges(sorted(names), dist):
+        if reached <= height:
+            labels |= dict.fromkeys(second, first[0])
+    return labels
 
 
 def listings_neighbourhood_clusters(spark: SparkSession, folder: str, height: float = CLUSTER_HEIGHT) -> DataFrame:
     """Label neighbourhoods by complete-linkage clusters of their Tukey distances.
 
     The distance matrix has one row per pair of neighbourhoods, so only a
-    groups × groups table reaches the driver for the linkage; its size is
-    checked against a cap.
+    groups × groups table reaches the driver for the linkage.
     """
     cleaned = clean(spark, folder)
     rows = cleaned.where(F.col("square_meters").isNotNull())
     groups = rows.select(F.col("neighbourhood").alias("g")).distinct()
-    k = groups.count()
-    if k > MAX_LINKED_GROUPS:
-        raise ValueError(f"{k} groups exceed the linkage cap of {MAX_LINKED_GROUPS}")
     matrix = distance_matrix(tukey_hsd(rows, "square_meters", "neighbourhood"), groups).collect()
     names = sorted({r.neighbourhood_a for r in matrix})
     dist = {(r.neighbourhood_a, r.neighbourhood_b): r.distance for r in matrix}
@@ -383,19 +385,20 @@ def _share_inference_udf(x: pd.Series, n: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def proportion_test(df: DataFrame, predicate: F.Column, known: F.Column) -> DataFrame:
-    """Share of rows where ``predicate`` holds among rows where ``known`` is true, with exact inference."""
-    agg = df.agg(
+def proportion_test(df: DataFrame, predicate: F.Column, known: F.Column, by: Sequence[str] = ()) -> DataFrame:
+    """Share of rows where ``predicate`` holds among rows where ``known`` is true, with exact inference, per ``by``."""
+    agg = df.groupBy(*by).agg(
         F.count_if(known & predicate).alias("successes"),
         F.count_if(known).alias("trials"),
     )
     inf = _share_inference_udf(F.col("successes"), F.col("trials"))
     return agg.select(
+        *by,
         "successes",
         "trials",
         F.try_divide(F.col("successes").cast("double"), F.col("trials")).alias("share"),
         inf.alias("__i"),
-    ).select("successes", "trials", "share", F.col("__i")[0].alias("ci_low"), F.col("__i")[1].alias("ci_high"),
+    ).select(*by, "successes", "trials", "share", F.col("__i")[0].alias("ci_low"), F.col("__i")[1].alias("ci_high"),
              F.col("__i")[2].alias("p_value"))
 
 
@@ -434,6 +437,37 @@ def listings_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return correlation_matrix(listings(spark, folder), CORRELATION_COLUMNS)
 
 
+def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson r for every ordered pair, each over the rows that have both values.
+
+    Rows spread into their pairs of columns, which combine within each task.
+    """
+    places = range(len(columns))
+    pairs = F.array(
+        *(
+            F.struct(F.lit(i).alias("low"), F.lit(j).alias("high"), F.col(columns[i]).cast("double").alias("x"), F.col(columns[j]).cast("double").alias("y"))
+            for i in places
+            for j in places[i:]
+        )
+    )
+    both = df.select(F.explode(pairs).alias("p")).select("p.*").where("x is not null and y is not null")
+    found = both.groupBy("low", "high").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("xy"), F.var_samp("x").alias("xx"), F.var_samp("y").alias("yy")
+    )
+    names = [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    grid = df.sparkSession.createDataFrame(names, "var_a string, var_b string, low int, high int")
+    r = F.when(F.col("low") == F.col("high"), 1.0).otherwise(F.col("xy") / F.sqrt(F.col("xx")) / F.sqrt(F.col("yy")))
+    return grid.join(F.broadcast(found), ["low", "high"], "left").select(
+        "var_a", "var_b", F.when((F.col("n") > 1) & (F.col("xx") > 0) & (F.col("yy") > 0), r).alias("r"), F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    )
+
+
+def listings_correlation_pairwise(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation matrix in which a gap in one column doesn't drop the row for the others; no fee counts as 0."""
+    rows = listings(spark, folder).withColumn("n_amenities", count_items("amenities", ","))
+    return pairwise_correlation(rows.fillna(0, ["security_deposit", "cleaning_fee"]), GAP_TOLERANT_COLUMNS)
+
+
 # ---------------------------------------------------------------- linear models
 
 
@@ -651,12 +685,14 @@ def listings_area_normality(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardise(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
     """Centre and scale by the sample deviation; columns with zero deviation are left out."""
+    scales = column_scales(df, columns)
+    return df.withColumns({f"z_{c}": (F.col(c) - F.lit(mean)) / F.lit(deviation) for c, (mean, deviation) in scales.items()}), list(scales)
+
+
+def column_scales(df: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
+    """Mean and sample deviation of each column whose deviation isn't zero."""
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in columns], *[F.stddev_samp(c).alias(f"s_{c}") for c in columns]).collect()[0]
-    kept = [c for c in columns if stats[f"s_{c}"] is not None and stats[f"s_{c}"] > 0]
-    out = df
-    for c in kept:
-        out = out.withColumn(f"z_{c}", (F.col(c) - F.lit(float(stats[f"m_{c}"]))) / F.lit(float(stats[f"s_{c}"])))
-    return out, kept
+    return {c: (float(stats[f"m_{c}"]), float(stats[f"s_{c}"])) for c in columns if stats[f"s_{c}"]}
 
 
 def principal_components(df: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:

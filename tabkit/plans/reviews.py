@@ -78,6 +78,39 @@ def review_top_bigrams(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     return top_n(counts, k, [F.col("count").desc(), F.col("bigram").asc()]).select("rank", "bigram", "count")
 
 
+def review_mean_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean number of distinct tokens per review."""
+    rows = F.sum("rows")
+    return review_vocabulary(spark, folder).agg(
+        F.coalesce(rows, F.lit(0)).alias("reviews"), F.round(F.sum(F.col("vocabulary") * F.col("rows")) / rows, 2).alias("mean_vocabulary")
+    )
+
+
+MEAN_VOCABULARY_SQL = r"""
+SELECT count(*) AS reviews, round(avg(len(list_distinct(regexp_extract_all(lower(review_text), '[\p{L}\p{N}]+|[^\p{L}\p{N}\s]')))), 2)
+  AS mean_vocabulary FROM reviews WHERE review_text IS NOT NULL
+"""
+
+
+def review_top_ngrams(spark: SparkSession, folder: str, longest: int = 5, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent token sequences of each length up to ``longest`` within reviews."""
+    texts = distinct_texts(reviews(spark, folder)).select("rows", text_tokens(F.col("review_text")).alias("t"))
+    starts = texts.select("rows", "t", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("n")).where("n <= size(t)")
+    sequences = starts.select("rows", "n", F.explode(F.expr("transform(sequence(1, size(t) - n + 1), i -> array_join(slice(t, i, n), ' '))")).alias("ngram"))
+    counts = sequences.groupBy("n", "ngram").agg(F.sum("rows").alias("occurrences"))
+    rank = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("occurrences"), "ngram"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("n", "rank", "ngram", "occurrences")
+
+
+TOP_NGRAMS_SQL = r"""
+WITH t AS (SELECT regexp_extract_all(lower(review_text), '[\p{L}\p{N}]+|[^\p{L}\p{N}\s]') AS t FROM reviews WHERE review_text IS NOT NULL),
+s AS (SELECT n::INT AS n, unnest(list_transform(range(1, len(t) - n + 2), lambda i: array_to_string(t[i:i + n - 1], ' '))) AS ngram
+  FROM t, range(1, 6) r(n) WHERE len(t) >= n)
+SELECT n, row_number() OVER (PARTITION BY n ORDER BY count(*) DESC, ngram)::INT AS rank, ngram, count(*) AS occurrences
+FROM s GROUP BY n, ngram QUALIFY rank <= 10
+"""
+
+
 def review_term_weights(spark: SparkSession, folder: str, k: int = 100, stop_words: list[str] | None = None) -> DataFrame:
     """Word-cloud weights: the ``k`` most frequent non-stop words scaled by the largest count."""
     stops = stop_words if stop_words is not None else STOP_WORDS

@@ -22,6 +22,8 @@ EXACT = [
     ("ivr_recontact_report", ivr.ivr_recontact_report, ivr.RECONTACT_REPORT_SQL, None),
     ("ivr_repeat_callers_daily", ivr.ivr_repeat_callers_daily, ivr.REPEAT_CALLERS_DAILY_SQL, ["start_date_id", "phone_number"]),
     ("ivr_module_stats", ivr.ivr_module_stats, ivr.MODULE_STATS_SQL, ["module_name"]),
+    ("ivr_call_reconciliation", ivr.ivr_call_reconciliation, ivr.CALL_RECONCILIATION_SQL, ["ivr_id", "check_name"]),
+    ("ivr_module_flow", ivr.ivr_module_flow, ivr.MODULE_FLOW_SQL, ["from_module", "to_module"]),
     ("ivr_step_error_rates", ivr.ivr_step_error_rates, ivr.STEP_ERROR_RATES_SQL, ["step_name"]),
 ]
 

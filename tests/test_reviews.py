@@ -13,6 +13,8 @@ from tests.oracle import assert_frames_match, duckdb_result
 EXACT = [
     ("review_vocabulary", R.review_vocabulary, R.VOCABULARY_SQL, ["review_text"]),
     ("review_top_bigrams", R.review_top_bigrams, R.TOP_BIGRAMS_SQL, ["rank"]),
+    ("review_mean_vocabulary", R.review_mean_vocabulary, R.MEAN_VOCABULARY_SQL, None),
+    ("review_top_ngrams", R.review_top_ngrams, R.TOP_NGRAMS_SQL, ["n", "rank"]),
     ("review_term_weights", R.review_term_weights, R.TERM_WEIGHTS_SQL, ["rank"]),
     ("review_lexicon_sentiment", R.review_lexicon_sentiment, R.LEXICON_SENTIMENT_SQL, ["review_text"]),
     ("review_preprocess", R.review_preprocess, R.PREPROCESS_SQL, ["review_text"]),
