@@ -14,29 +14,40 @@ from tabkit.llm.store import Scratch
 from tabkit.llm.words import word_hashes, words
 from tabkit.sources.tables import read_table
 
-CLASSES = 64  # the last stands for the ends of a text
+CLASSES = 128
+REACH = 3  # words on each side
+WIDTH = 32  # numbers a vector; the last of a hidden vector is 1, so output vectors end in their bias
+STEP = 8192  # words a training step
+SHARE = 1 << 22  # words a training task
+BLOCK = 128  # vectors a row when tasks hand in theirs
+RATE = 0.05
 
 
 class Vocabulary(NamedTuple):
-    """The frequent words by sorted hash, each with its class and its logarithmic share of that class.
+    """Units, which the network predicts, sorted by frequency and cut into classes.
 
-    All other words form a class of their own; ``rare_share`` is the share of
-    one that occurs once.
+    Each frequent word is a unit.  All other words are dealt to further units by
+    their hash; ``rest_shares`` is the logarithmic share that a word that occurs
+    once has of such a unit.
     """
 
     hashes: np.ndarray
-    classes: np.ndarray
-    shares: np.ndarray
-    rare_share: float
+    units: np.ndarray
+    rest_units: np.ndarray
+    rest_shares: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray  # each class's first unit, and the number of units
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Classes and shares of the text's words, and the rare ones among them."""
+        """Units of the text's words, the words' shares of them, and the rare words."""
         found = word_hashes(words(text)).view(np.int64)
-        if not len(self.hashes):
-            return np.full(len(found), CLASSES - 2), np.full(len(found), self.rare_share), found
         at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        known = self.hashes[at] == found
-        return np.where(known, self.classes[at], CLASSES - 2), np.where(known, self.shares[at], self.rare_share), found[~known]
+        known = self.hashes[at] == found if len(self.hashes) else np.zeros(len(found), dtype=bool)
+        units, shares, rare = np.empty(len(found), np.int32), np.zeros(len(found)), found[~known]
+        units[known] = self.units[at[known]]
+        units[~known] = self.rest_units[rare % len(self.rest_units)]
+        shares[~known] = self.rest_shares[rare % len(self.rest_units)]
+        return units, shares, rare
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,78 +64,175 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, size: int = 50_000) -> Vocabulary:
-    """Sort the counted words into classes.
+    """The ``size`` most frequent words as units, and a quarter as many units for all others.
 
-    The most frequent words have classes of their own, the rest of the ``size``
-    most frequent share classes of similar frequency, and all others are one class.
+    A class's width follows the inverse root of its units' frequency, which
+    makes the mean number of units to compare least.
     """
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    own = (CLASSES - 2) * 3 // 4
-    rank = np.arange(len(top))
-    reached = np.cumsum(top["n"].to_numpy(float)[own:])
-    shared = (CLASSES - 2 - own) * (reached - top["n"].to_numpy(float)[own:]) / max(1.0, reached[-1] if len(reached) else 1.0)
-    classes = np.concatenate([rank[:own], own + shared.astype(int)]).astype(np.int64)
-    held = np.bincount(classes, top["n"], minlength=CLASSES)
-    order = np.argsort(top["word"].to_numpy())
-    shares = np.log(top["n"].to_numpy(float) / np.maximum(held[classes], 1))
-    return Vocabulary(top["word"].to_numpy()[order], classes[order], shares[order], -float(np.log(max(1, total - top["n"].sum()))))
-
-
-def _windows(classes: np.ndarray) -> np.ndarray:
-    """One number for each word's left neighbour, right neighbour and itself."""
-    padded = np.concatenate([[CLASSES - 1], classes, [CLASSES - 1]])
-    return (padded[:-2] * CLASSES + padded[2:]) * CLASSES + padded[1:-1]
-
-
-def fit_window_network(counts: np.ndarray, width: int = 24, hidden: int = 48, steps: int = 1500, seed: int = 5) -> np.ndarray:
-    """Train a network that predicts a word's class from both neighbours; ``counts`` are those of all windows.
-
-    Both neighbours are embedded, pass a hidden layer and give the chances of
-    all classes.  Returns the logarithmic chances, by left, right and own class.
+    top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas().astype("int64")
+    rest = np.zeros(max(1, size // 4), dtype=np.int64)
+    dealt = counts.groupBy(F.pmod("word", F.lit(len(rest))).alias("at")).agg(F.sum("n").alias("n")).toPandas().astype("int64")
+    rest[dealt["at"]] = dealt["n"]
+    np.subtract.at(rest, top["word"].to_numpy() % len(rest), top["n"].to_numpy())
+    used = np.flatnonzero(rest)
+    held = np.concatenate([top["n"], rest[used]])
+    order = np.argsort(-held, kind="stable")
+    unit = np.empty(len(held), dtype=np.int32)
+    unit[order] = np.arange(len(held))
+    reached = np.cumsum(np.sqrt(held[order]))
+    classes = (CLASSES * (reached - np.sqrt(held[order])) / (reached[-1] if len(held) else 1)).astype(int)
+    by_hash = np.argsort(top["word"].to_numpy())
+    rest_units = np.zeros(len(rest), dtype=np.int32)
+    rest_units[used] = unit[len(top) :]
+    return Vocabulary(
+        top["word"].to_numpy()[by_hash], unit[: len(top)][by_hash], rest_units, -np.log(np.maximum(rest, 1)), held[order],
+        np.append(np.unique(classes, return_index=True)[1], len(held)),
+    )
+
+
+def _joined(texts: list[np.ndarray], end: int) -> np.ndarray:
+    """All texts' units in a row, with as many ends around each as a window reaches."""
+    gap = np.full(REACH, end, dtype=np.int32)
+    return np.concatenate([gap, *(part for units in texts for part in (units, gap))])
+
+
+class WindowNetwork:
+    """Predicts a unit from the three words on each side: first its class, then the unit within the class.
+
+    ``vectors`` holds, one below the other, the input vectors of all units and of
+    a text's end, the weights of the places in a window, and the output vectors
+    of classes and of units.  ``spread`` sums each vector's squared slopes; it
+    sets the step (Adagrad) and the vector's weight when networks are merged.
     """
-    rng = np.random.default_rng(seed)
-    seen = counts.reshape(CLASSES * CLASSES, CLASSES).astype(float)
-    weight = seen.sum(axis=1)
-    left, right = np.divmod(np.arange(CLASSES * CLASSES), CLASSES)
-    shapes = [(CLASSES, width), (CLASSES, width), (2 * width, hidden), (hidden,), (hidden, CLASSES), (CLASSES,)]
-    parts = [rng.normal(0, 0.3 / np.sqrt(max(1, s[0] if len(s) > 1 else 1)) if i > 1 else 0.3, s) * (len(s) > 1) for i, s in enumerate(shapes)]
-    parts[5] = np.log(seen.sum(axis=0) + 1.0)
-    moment, spread = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
-
-    def forward(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        joined = np.hstack([parts[0][left[rows]], parts[1][right[rows]]])
-        inner = np.tanh(joined @ parts[2] + parts[3])
-        z = inner @ parts[4] + parts[5]
+
+    def __init__(self, counts: np.ndarray, starts: np.ndarray, seed: int = 5) -> None:
+        self.starts, self.end = starts, len(counts)
+        self.class_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        sizes = [len(counts) + 1, 2 * REACH + 1, len(starts) - 1, len(counts)]
+        self.vectors = np.zeros((sum(sizes), WIDTH), dtype=np.float32)
+        self.spread = np.full(len(self.vectors), 1e-6, dtype=np.float32)
+        self.cuts = np.cumsum(sizes)[:-1]
+        inputs, places, classes, units = np.split(self.vectors, self.cuts)
+        inputs[:] = np.random.default_rng(seed).normal(0, 0.3, inputs.shape)
+        places[:] = 1 / (1 + np.abs(np.arange(-REACH, REACH + 1)))[:, None]
+        if len(counts):
+            classes[:, -1] = np.log(np.add.reduceat(counts, starts[:-1]))
+            units[:, -1] = np.log(counts)
+
+    def _move(self, rows: slice | np.ndarray, slopes: np.ndarray) -> None:
+        self.spread[rows] += np.einsum("ij,ij->i", slopes, slopes) / WIDTH
+        self.vectors[rows] -= slopes * (RATE / np.sqrt(self.spread[rows]))[:, None]
+
+    def _choose(self, hidden: np.ndarray, first: int, last: int, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+        """Logarithmic chance of the chosen among the output vectors from ``first`` to ``last``, and the slopes at ``hidden``."""
+        out, each = self.vectors[first:last], np.arange(len(hidden))
+        z = hidden @ out.T
         z -= z.max(axis=1, keepdims=True)
-        return joined, inner, z - np.log(np.exp(z).sum(axis=1, keepdims=True))
-
-    used = np.flatnonzero(weight)
-    for step in range(1, steps + 1 if len(used) else 1):
-        rows = rng.choice(used, 512, p=weight[used] / weight[used].sum())
-        joined, inner, chances = forward(rows)
-        wrong = (np.exp(chances) - seen[rows] / weight[rows, None]) / len(rows)
-        back = (wrong @ parts[4].T) * (1 - inner**2)
-        at_input = back @ parts[2].T
-        slopes = [np.zeros(shapes[0]), np.zeros(shapes[1]), joined.T @ back, back.sum(0), inner.T @ wrong, wrong.sum(0)]
-        np.add.at(slopes[0], left[rows], at_input[:, :width])
-        np.add.at(slopes[1], right[rows], at_input[:, width:])
-        for part, slope, m, s in zip(parts, slopes, moment, spread):
-            m += 0.1 * (slope - m)
-            s += 0.01 * (slope**2 - s)
-            part -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    return forward(np.arange(CLASSES * CLASSES))[2].astype(np.float32).ravel()
+        chance = z[each, chosen]
+        np.exp(z, out=z)
+        total = z.sum(axis=1)
+        chance -= np.log(total)
+        if not learn:
+            return chance, None
+        z /= total[:, None]
+        z[each, chosen] -= 1
+        back = z @ out
+        self._move(slice(first, last), z.T @ hidden)
+        return chance, back
+
+    def read(self, window: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Logarithmic chance of each unit but the first and last three, 0 for ends; with ``learn``, the network adapts to them."""
+        count = len(window) - 2 * REACH
+        middle = window[REACH : REACH + count]
+        result = np.zeros(count, dtype=np.float32)
+        if (middle == self.end).all():
+            return result
+        places = self.vectors[self.cuts[0] : self.cuts[1]]
+        inputs = self.vectors[window]
+        beside = [k for k in range(2 * REACH + 1) if k != REACH]
+        hidden = np.tanh(sum(inputs[k : k + count] * places[k] for k in beside))
+        hidden[:, -1] = 1
+        # sorted by unit, so that each class's words lie together
+        order = np.argsort(middle, kind="stable")
+        order = order[: np.searchsorted(middle[order], self.end)]
+        units, sorted_hidden = middle[order], hidden[order]
+        classes = self.class_of[units]
+        chances, back = self._choose(sorted_hidden, self.cuts[1], self.cuts[2], classes, learn)
+        bounds = np.searchsorted(classes, np.arange(len(self.starts)))
+        for k in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.starts) > 1)):
+            rows, first = slice(bounds[k], bounds[k + 1]), self.starts[k]
+            at = self.cuts[2] + first
+            more, slopes = self._choose(sorted_hidden[rows], at, self.cuts[2] + self.starts[k + 1], units[rows] - first, learn)
+            chances[rows] += more
+            if learn:
+                back[rows] += slopes
+        result[order] = chances
+        if learn:
+            at_sum = np.zeros_like(hidden)
+            at_sum[order] = back * (1 - sorted_hidden**2)  # 0 for the constant
+            at_inputs, at_places = np.zeros_like(inputs), np.zeros_like(places)
+            for k in beside:
+                at_inputs[k : k + count] += at_sum * places[k]
+                at_places[k] = np.einsum("ij,ij->j", at_sum, inputs[k : k + count])
+            by_unit = np.argsort(window, kind="stable")
+            seen, firsts = np.unique(window[by_unit], return_index=True)
+            self._move(seen, np.add.reduceat(at_inputs[by_unit], firsts))
+            self._move(slice(self.cuts[0], self.cuts[1]), at_places)
+        return result
+
+    def read_all(self, joined: np.ndarray, step: int = STEP, learn: bool = False) -> np.ndarray:
+        """``read`` for texts of any length, ``step`` words at a time."""
+        parts = [self.read(joined[i : i + step + 2 * REACH], learn) for i in range(0, len(joined) - 2 * REACH, step)]
+        return np.concatenate([np.empty(0, np.float32), *parts])
+
+
+def _merge(block: pd.DataFrame) -> pd.DataFrame:
+    """The mean of the tasks' vectors, by how much each task has learnt about them."""
+    weights = np.stack([np.frombuffer(x, np.float32) for x in block["spread"]])[:, :, None]
+    vectors = np.stack([np.frombuffer(x, np.float32).reshape(-1, WIDTH) for x in block["vectors"]])
+    return pd.DataFrame({"block": block["block"][:1], "vectors": [((vectors * weights).sum(0) / weights.sum(0)).tobytes()]})
+
+
+def train_network(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Vectors of a network that has learnt from every word of ``texts``.
+
+    Tasks of some four million words each train a network of their own from
+    the same start; their vectors are merged.  Small corpora are read up to 20 times.
+    """
+    total = int(vocabulary.counts.sum())
+    passes = int(np.clip((1 << 21) // max(1, total), 1, 20))
+    step = int(np.clip(total // 64, 256, STEP))
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Vocabulary(*shared.value)
+        network = WindowNetwork(known.counts, known.starts)
+        joined = (_joined([known.read(text)[0] for text in batch["text"]], network.end) for batch in batches)
+        if passes > 1:
+            joined = list(joined) * passes
+        for units in joined:
+            network.read_all(units, step, learn=True)
+        blocks = range(0, len(network.vectors), BLOCK)
+        yield pd.DataFrame({
+            "block": [i // BLOCK for i in blocks],
+            "vectors": [network.vectors[i : i + BLOCK].tobytes() for i in blocks],
+            "spread": [network.spread[i : i + BLOCK].tobytes() for i in blocks],
+        })
+
+    trained = texts.select("text").coalesce(-(-total // SHARE) or 1).mapInPandas(train, "block int, vectors binary, spread binary")
+    merged = trained.groupBy("block").applyInPandas(_merge, "block int, vectors binary").toPandas().sort_values("block")
+    return np.frombuffer(b"".join(merged["vectors"]), np.float32).reshape(-1, WIDTH)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``) with its pseudo-log-likelihood.
 
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (each word's logarithmic
-    chance given its neighbours, summed) and ``per_word`` (its mean).  Word
-    counts and neighbour counts cover all documents.  The network sees the
-    neighbour counts, whose number has a fixed bound, so it too learns from all.
-    It predicts a word's class; the word's share of its class comes from its own
-    count.  Tasks hold the counts of frequent words, a join brings those of the others.
+    chance given three words on each side, summed) and ``per_word`` (its mean).
+    The network learns from all documents and predicts each frequent word itself.
+    Rarer words share units by their hash; a word's share of its unit comes from
+    its own count, which a join brings.  How the rows are split among tasks
+    changes the trained network, and with it the scores, slightly.
 
     Missing and empty texts have no words, a sum of 0 and no mean.  Repeated
     rows count as often as they occur.  Other columns are ignored.
@@ -133,30 +241,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     scratch = Scratch(spark, "pseudo-likelihood")
     word_counts = scratch.keep(count_words(texts), "word-counts")
-    vocabulary = spark.sparkContext.broadcast(tuple(build_vocabulary(word_counts)))
-
-    def count_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = Vocabulary(*vocabulary.value), np.zeros(CLASSES**3, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, _windows(known.read(text)[0]), 1)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"windows": found, "n": total[found]})
-
-    seen = texts.mapInPandas(count_windows, "windows long, n long").groupBy("windows").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES**3)
-    counts[seen["windows"].to_numpy(np.int64)] = seen["n"]
-    network = spark.sparkContext.broadcast(fit_window_network(counts))
+    built = build_vocabulary(word_counts)
+    vocabulary = spark.sparkContext.broadcast(tuple(built))
+    vectors = spark.sparkContext.broadcast(train_network(texts, built))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, chances = Vocabulary(*vocabulary.value), network.value
+        known = Vocabulary(*vocabulary.value)
+        network = WindowNetwork(known.counts, known.starts)
+        network.vectors = vectors.value
         for batch in batches:
-            sizes, sums, others = [], [], []
-            for text in batch["text"]:
-                classes, shares, rare = known.read(text)
-                sizes.append(len(classes))
-                sums.append(float(chances[_windows(classes)].sum(dtype=float) + shares.sum()))
-                others.append(rare)
+            units, shares, others = zip(*map(known.read, batch["text"])) if len(batch) else ((), (), ())
+            sizes = np.array([len(u) for u in units], dtype=np.int64)
+            reached = np.concatenate([[0], np.cumsum(network.read_all(_joined(units, network.end)), dtype=float)])
+            ends = np.cumsum(sizes + REACH)
+            sums = reached[ends - REACH] - reached[ends - REACH - sizes] + [s.sum() for s in shares]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "summed": sums, "rare": others})
 
     scored = scratch.keep(
