@@ -13,6 +13,8 @@ BIN_BITS = 6  # 64 tuples a fingerprint
 TUPLE_BITS = 24  # of a tuple's hash, behind its bin
 PLACE_BITS = 30  # a text holds fewer than 2^30 words
 HASH_BITS = 63 - PLACE_BITS
+#: At each character: the eight from here on, if none is white space, or the whole of a shorter word.
+SYMBOLS = r"(?=(\S{8}|(?<!\S)\S{1,7}(?!\S)))\S"
 
 
 def _placed(hashed: Column, place: Column) -> Column:
@@ -36,19 +38,18 @@ def with_order_minhash(docs: DataFrame, text: str, name: str) -> DataFrame:
     """``docs`` with column ``name``: the order MinHash of column ``text``, an array of at most 64 numbers.
 
     The symbols are pairs of neighbouring words, the ends of the text counting
-    as words.  Repeated pairs are numbered, so each occurrence has a hash of
+    as words.  A word of more than eight characters is read as all its runs of
+    eight, so an edit changes only the runs it touches, also in texts without
+    white space.  Repeated pairs are numbered, so each occurrence has a hash of
     its own, whose first bits deal it to one of 64 bins.  Each bin keeps its
     two smallest, puts them back into text order and hashes the two together.
-    A text without white space is read in pieces of eight characters.
 
     Each step sorts or maps one text's array; no row leaves its task.  A
     missing text counts as empty.
     """
     kept = docs.columns
     column = F.coalesce(F.col(text), F.lit(""))
-    words = F.split(F.trim(column), r"\s+")
-    spaced = F.length(column) <= 64 * F.size(words)
-    out = docs.withColumn("_w", F.when(spaced, words).otherwise(F.split(column, r"(?s)(?<=\G.{8})")))
+    out = docs.withColumn("_w", F.regexp_extract_all(column, F.lit(SYMBOLS), F.lit(1)))
     # _w, _t and the others are columns of their own, used twice or more, so each is computed once
     ends = F.concat(F.col("_w"), F.array(F.lit("\n")))
     pairs = F.transform(ends, lambda w, i: _placed(F.xxhash64(w, F.when(i > 0, F.get("_w", i - 1))), i))
