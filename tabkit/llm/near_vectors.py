@@ -90,7 +90,7 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.9, tile_rows: in
 
     Returns ``vec_id``, ``n_links`` (other vectors with a cosine of at least
     ``threshold``), ``component_id`` (the smallest vec_id reachable over links,
-    itself included) and ``kept`` (it is that vector).
+    itself included, missing ones left out) and ``kept`` (it is that vector).
 
     Vectors are numbered and cut into tiles; every two tiles meet once, in a
     task that holds just those two.  A task returns counts and at most one link
@@ -117,7 +117,9 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.9, tile_rows: in
     )
     labels = components(found.where("position <> peer").select(F.col("position").alias("a"), F.col("peer").alias("b")), scratch)
     counts = found.groupBy("position").agg(F.sum("links").alias("n_links"))
-    names = numbered.select(F.col("position").alias("label"), F.col("vec_id").alias("group_id"))
+    # a missing vec_id has the first position, so the label's own can't name the group
+    members = labels.join(numbered.select(F.col("position").alias("node"), "vec_id"), "node")
+    names = members.groupBy("label").agg(F.min("vec_id").alias("group_id"))
     groups = labels.join(names, "label").select(F.col("node").alias("position"), "group_id")
     return (
         numbered.select("position", "vec_id")
