@@ -3,14 +3,8 @@
 Rows are the analysis table's listings complete on size, price and area,
 one per listing id, standardised by mean and sample deviation.
 
-Nearest neighbours are exact without comparing all pairs.  Identical feature
-vectors are collapsed first (their members are each other's neighbours at
-distance 0).  The distinct vectors are then sorted along the first principal
-axis and cut into slabs of equal size; each vector is compared only with the
-vectors of nearby slabs.  Projection onto a unit axis never increases a
-distance, so once a vector's fifth-nearest candidate is closer than the
-nearest slab it has not searched, its answer is final.  Vectors that are not
-yet settled search twice as many slabs in the next round.
+Nearest neighbours are exact without comparing all pairs; see
+:mod:`tabkit.operators.nearest`.
 """
 
 from __future__ import annotations
@@ -22,17 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabkit.operators.frames import euclidean
 from tabkit.operators.linear import complete
-from tabkit.operators.rows import global_row_number, keep_first
+from tabkit.operators.nearest import nearest_neighbours
+from tabkit.operators.rows import keep_first
 from tabkit.plans.listing_stats import IMPUTATION_FEATURES, column_scales, impute_by_model, principal_components, standardise
 from tabkit.plans.listings import CLEAN_COLUMNS, clean
-from tabkit.session import ensure_checkpoint_dir
 
 SPACE_COLUMNS = ["accommodates", "bathrooms", "bedrooms", "beds", "price", "square_meters"]
 GIVEN_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("listing_id", "neighbourhood")]
-SLAB_SIZE = 64
-MAX_ROUNDS = 40
 
 
 def space_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,104 +53,6 @@ def listings_standardized_pca(spark: SparkSession, folder: str) -> DataFrame:
     return z.select("listing_id", *pcs, explained.alias("explained"))
 
 
-def nearest_neighbours(points: DataFrame, key: str, cols: list[str], k: int = 5, slab_size: int = SLAB_SIZE) -> DataFrame:
-    """Exact ``k`` nearest other rows of every row by Euclidean distance (ties to the smaller key).
-
-    ``points`` holds a unique ``key`` and numeric ``cols``.  Output: key,
-    rank 1..k, neighbour key and distance.
-    """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    vec = F.array(*[F.col(c).cast("double") for c in cols])
-    pts = points.select(F.col(key).alias("id"), vec.alias("v"))
-
-    # collapse identical vectors: members at distance 0 of each other
-    # only the k + 1 smallest ids of a vector are ever needed; the rank filter keeps
-    # at most that many per vector and task before the shuffle, however common the vector
-    by_vector = Window.partitionBy("v").orderBy("id")
-    firsts = pts.withColumn("__r", F.row_number().over(by_vector)).where(F.col("__r") <= k + 1)
-    groups = firsts.groupBy("v").agg(F.min("id").alias("gid"), F.array_sort(F.collect_list("id")).alias("first_ids"))
-    members = pts.join(groups.select("v", "gid"), "v").select("id", "gid")
-
-    # principal axis of the distinct vectors for the slab order
-    dim = len(cols)
-    distinct = groups.select("gid", "v", "first_ids")
-    if dim > 1:
-        sums = distinct.select([F.col("v")[i].alias(f"x{i}") for i in range(dim)]).agg(
-            *[F.avg(f"x{i}").alias(f"m{i}") for i in range(dim)],
-            *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(dim) for j in range(i, dim)],
-        ).collect()[0]
-        cov = np.zeros((dim, dim))
-        for i in range(dim):
-            for j in range(i, dim):
-                cov[i, j] = cov[j, i] = sums[f"c{i}_{j}"] or 0.0
-        axis = np.linalg.eigh(cov)[1][:, -1]
-    else:
-        axis = np.array([1.0])
-    proj = F.lit(0.0)
-    for i in range(dim):
-        proj = proj + F.lit(float(axis[i])) * F.col("v")[i]
-    distinct = distinct.withColumn("p", proj)
-    numbered = global_row_number(distinct, ["p", "gid"], name="pos")
-    slabbed = numbered.withColumn("slab", F.floor((F.col("pos") - 1) / slab_size).cast("bigint")).checkpoint()
-    bounds = slabbed.groupBy("slab").agg(F.min("p").alias("lo"), F.max("p").alias("hi"))
-    n_slabs_row = bounds.agg(F.max("slab").alias("last")).collect()[0]
-    last = int(n_slabs_row["last"]) if n_slabs_row["last"] is not None else -1
-
-    settled = None
-    pending = slabbed.select("gid", "v", "p", "slab")
-    width = 1
-    for _ in range(MAX_ROUNDS):
-        probes = pending.select(
-            F.col("gid").alias("q"), F.col("v").alias("qv"), F.col("p").alias("qp"), F.col("slab").alias("qs"),
-            F.explode(F.sequence(F.greatest(F.lit(0), F.col("slab") - width), F.least(F.lit(last), F.col("slab") + width))).alias("slab"),
-        )
-        cand = probes.join(slabbed.select("slab", "gid", "v", "first_ids"), "slab").where(F.col("gid") != F.col("q"))
-        cand = cand.withColumn("d", euclidean("qv", "v"))
-        w = Window.partitionBy("q").orderBy(F.col("d").asc(), F.col("gid").asc())
-        top = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
-        found = top.groupBy("q").agg(F.max("d").alias("dk"), F.count(F.lit(1)).alias("found"))
-        edge = (
-            pending.select(F.col("gid").alias("q"), F.col("p").alias("qp"), F.col("slab").alias("qs"))
-            .join(found, "q", "left")
-            .withColumn("found", F.coalesce("found", F.lit(0)))
-        )
-        lo_b = bounds.select(F.col("slab").alias("ls"), F.col("hi").alias("below_hi"))
-        hi_b = bounds.select(F.col("slab").alias("hs"), F.col("lo").alias("above_lo"))
-        edge = edge.join(lo_b, F.col("ls") == F.col("qs") - width - 1, "left").join(
-            hi_b, F.col("hs") == F.col("qs") + width + 1, "left"
-        )
-        gap = F.least(
-            F.coalesce(F.col("qp") - F.col("below_hi"), F.lit(float("inf"))),
-            F.coalesce(F.col("above_lo") - F.col("qp"), F.lit(float("inf"))),
-        )
-        everything = (F.col("qs") - width <= 0) & (F.col("qs") + width >= last)
-        done = edge.where(everything | ((F.col("found") >= k) & (F.col("dk") < gap))).select("q")
-        resolved = top.join(done, "q", "left_semi").select("q", "gid", "d", "first_ids")
-        resolved = resolved.checkpoint()
-        settled = resolved if settled is None else settled.unionByName(resolved)
-        pending = pending.join(done.withColumnRenamed("q", "gid"), "gid", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        width *= 2
-    if settled is None:
-        settled = spark.createDataFrame([], "q bigint, gid bigint, d double, first_ids array<bigint>")
-
-    # neighbour ids: other members of one's own vector (distance 0), then members of the nearest vectors
-    own = members.join(groups.select("gid", "first_ids"), "gid").select(
-        "id", F.explode("first_ids").alias("nid")
-    ).where(F.col("id") != F.col("nid")).withColumn("d", F.lit(0.0))
-    near = members.join(settled.withColumnRenamed("gid", "ngid").withColumnRenamed("q", "gid"), "gid").select(
-        "id", F.explode("first_ids").alias("nid"), "d"
-    )
-    allc = own.unionByName(near)
-    w = Window.partitionBy("id").orderBy(F.col("d").asc(), F.col("nid").asc())
-    ranked = allc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(
-        F.col("id").alias(key), F.col("rank").cast("int"), F.col("nid").alias("neighbour_id"), F.col("d").alias("distance")
-    )
-
-
 def listings_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most similar other listings of every listing in standardised space."""
     rows = space_rows(spark, folder)

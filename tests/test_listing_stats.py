@@ -231,7 +231,7 @@ def test_nearest_neighbours_with_repeated_vectors(spark):
     # made-up points: a block of identical vectors plus scattered ones
     rows = [(i, 0.0, 0.0) for i in range(1, 30)] + [(100 + i, float(i), float(i % 3)) for i in range(1, 200)]
     df = spark.createDataFrame(rows, "id bigint, a double, b double")
-    got = S.nearest_neighbours(df, "id", ["a", "b"], k=5, slab_size=8).toPandas().sort_values(["id", "rank"])
+    got = S.nearest_neighbours(df, "id", ["a", "b"], k=5, cell_size=8).toPandas().sort_values(["id", "rank"])
     pts = np.array([[r[1], r[2]] for r in rows])
     ids = np.array([r[0] for r in rows])
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
