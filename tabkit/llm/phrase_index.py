@@ -15,6 +15,7 @@ from tabkit.sources.tables import read_table
 
 #: What separates words: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BROADCAST_ROWS = 500_000  # up to so many rows of a few numbers each go to every executor
 END = "\n"  # stands behind the last word of each text; no word equals it
 
 
@@ -41,10 +42,14 @@ def build_index(docs: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFram
     """
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     placed = numbered.select("doc_id", "row", F.posexplode(F.concat(text_words("text"), F.array(F.lit(END)))).alias("place", "word"))
-    found = placed.join(terms, "word").select("term", "row", "place", F.when(F.col("word") == END, F.col("doc_id")).alias("doc_id"))
+    found = placed.join(F.broadcast(terms) if _is_small(terms) else terms, "word").select("term", "row", "place", F.when(F.col("word") == END, F.col("doc_id")).alias("doc_id"))
     return scratch.keep(found.sortWithinPartitions("term"), "postings")
 
 
+def _is_small(df: DataFrame) -> bool:
+    return df.count() <= BROADCAST_ROWS
+
+
 def find_phrases(index: DataFrame, phrases: DataFrame, scratch: Scratch, slack: int = 0) -> DataFrame:
     """Where ``phrases`` (``phrase_id``, ``place``, ``term``: one row a word) stand in the indexed texts.
 
@@ -66,9 +71,11 @@ def find_phrases(index: DataFrame, phrases: DataFrame, scratch: Scratch, slack:
         .select("phrase_id", "term", F.col("place").alias("offset"), "rank"),
         "search-plan",
     )
+    # the postings are many: they stay where they are unless the searched phrases are too many to send around
+    send = F.broadcast if _is_small(plan) else lambda df: df
     postings = index.select("term", "row", "place")
     starts = scratch.keep(
-        postings.join(plan.where("rank = 1"), "term").select(
+        postings.join(send(plan.where("rank = 1")), "term").select(
             "phrase_id", "row", (F.col("place") - F.col("offset")).alias("start"), F.lit(True).alias("exact")
         ),
         "starts-1",
@@ -80,11 +87,14 @@ def find_phrases(index: DataFrame, phrases: DataFrame, scratch: Scratch, slack:
     due = F.col("start") + F.col("offset")
     for step, ranks in ((2, "rank = 2"), (3, "rank > 2")):
         asked = plan.where(ranks)
-        probes = starts.join(asked, "phrase_id").select(
+        probes = starts.join(send(asked), "phrase_id").select(
             "phrase_id", "row", "start", "offset", "term", F.explode(F.array_distinct(F.array(block(due - slack), block(due + slack)))).alias("block")
         )
-        # only the lists and documents asked for take part in the join
-        part = blocks.join(asked.select("term").distinct(), "term", "left_semi").join(starts.select("row").distinct(), "row", "left_semi")
+        # only the lists asked for take part in the join, and only the documents left, if these are few
+        part = blocks.join(send(asked.select("term").distinct()), "term", "left_semi")
+        left = starts.select("row").distinct()
+        if _is_small(left):
+            part = part.join(F.broadcast(left), "row", "left_semi")
         hits = (
             probes.join(part, ["term", "row", "block"])
             .where(F.abs(F.col("place") - due) <= slack)
@@ -93,7 +103,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, scratch: Scratch, slack:
         )
         # a phrase of one or two words has none left to ask for
         kept = (
-            starts.join(asked.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("asked")), "phrase_id", "left")
+            starts.join(send(asked.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("asked"))), "phrase_id", "left")
             .join(hits, ["phrase_id", "row", "start"], "left")
             .where("asked is null or asked = near")
             .select("phrase_id", "row", "start", (F.col("exact") & (F.col("asked").isNull() | (F.col("asked") == F.col("in_place")))).alias("exact"))
@@ -144,7 +154,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10, slack
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"), F.sort_array(F.collect_list("item")).alias("near_items"))
     )
-    ends = index.join(terms.where(F.col("word") == END), "term").select("row", "doc_id", F.col("place").cast("long").alias("n_words"))
+    ends = index.join(F.broadcast(terms.where(F.col("word") == END)), "term").select("row", "doc_id", F.col("place").cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return (
         ends.join(hit, "row", "left")
