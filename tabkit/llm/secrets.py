@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import product
 from re import _constants as codes
@@ -11,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.llm.store import unused
 from tabkit.sources.tables import read_table
 
 
@@ -117,75 +119,112 @@ def candidates(postings: DataFrame, rules: list[Rule]) -> DataFrame:
     return kept.where(reduce(Column.__or__, [F.col(f"may_{kind}") for kind in queries]))
 
 
-def spans_of(rule: Rule, order: int) -> Column:
-    """The rule's matches in column ``text``: start, order, end (code points, end exclusive) and kind.
+def with_running(df: DataFrame, columns: dict[str, str], merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """``df`` with the running totals of arrays of numbers; ``columns`` gives each result's name and its array.
 
-    The pattern cuts the text into pieces; the lengths of pieces and matches
-    before a match give its place.
+    Totals of blocks of about the array's root in length come first, as a
+    column of their own, so no number adds up more than one block and the
+    blocks before it.  Missing and empty arrays give missing ones.
+
+    The planner repeats a column's expression wherever it is used just once,
+    here for each number; the test of its size is a second use that prevents this.
     """
-    found = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
-    pieces = F.split("text", rule.pattern, -1)
-    parts = F.arrays_zip(found.alias("match"), pieces.alias("piece"))
+    side = {name: F.ceil(F.sqrt(F.size(values))).cast("int") for name, values in columns.items()}
+    total = lambda part, start: F.aggregate(part, start, merge)
 
-    def place(match: Column, i: Column) -> Column:
-        before = F.aggregate(
-            F.slice(parts, F.lit(1), i + 1), F.lit(0), lambda total, part: total + F.length(part["piece"]) + F.length(part["match"])
-        )
-        good = F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least
+    def by_block(name: str, each: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), side[name] - 1), each)
+
+    def sums(name: str, values: str) -> Column:
+        return F.when(F.size(values) > 0, by_block(name, lambda b: total(F.slice(values, b * side[name] + 1, side[name]), F.lit(0))))
+
+    def ends(name: str, values: str) -> Column:
+        def block(b: Column) -> Column:
+            part = F.slice(values, b * side[name] + 1, side[name])
+            return F.transform(
+                part, lambda _, i: total(F.slice(values, b * side[name] + 1, i + 1), total(F.slice(f"{name}_blocks", F.lit(1), b), F.lit(0)))
+            )
+
+        return F.when(F.size(f"{name}_blocks") > 0, F.flatten(by_block(name, block)))
+
+    summed = df.withColumns({f"{name}_blocks": sums(name, values) for name, values in columns.items()})
+    return summed.withColumns({name: ends(name, values) for name, values in columns.items()})
+
+
+def spans_of(rule: Rule, order: int, matches: str, ends: str) -> Column:
+    """The rule's ``matches`` with their ``ends``: start, order, end (code points, end exclusive) and kind."""
+
+    def span(match: Column, i: Column) -> Column:
+        end = F.get(ends, i)
+        good = F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least if rule.least > 1 else F.lit(True)
         return F.when(
-            good,
-            F.struct(
-                (before - F.length(match)).alias("start"), F.lit(order).alias("order"), before.alias("end"), F.lit(rule.kind).alias("kind")
-            ),
+            good, F.struct((end - F.length(match)).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         )
 
-    return F.array_compact(F.transform(found, place))
+    return F.array_compact(F.transform(matches, span))
 
 
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) plus ``secrets``: every match of the ``rules``, by start, then rule.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, name: str = "secrets") -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``text``) plus column ``name``: every match of the ``rules``, by start, then rule.
 
     Trigrams that each pattern can't do without are looked up in an inverted
     index of the texts; only rows in the intersection of the postings are
     matched against the pattern.  Patterns without such trigrams are matched
-    against all rows.  A missing text has no secrets.
+    against all rows.  A missing text has no secrets.  All other columns stay;
+    one called ``name`` is replaced.
     """
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # rows that share it just share their candidates
+    own = unused(docs, "scan")
+    row, may = f"{own}_row", f"{own}_may"
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))  # rows that share it just share their candidates
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     wanted = sorted({t for rule in indexed for clause in trigram_query(rule.pattern) for each in clause for t in each})
-    likely = candidates(build_postings(keyed.select("row", "text"), wanted), indexed)
-    may = {rule.kind: F.coalesce(f"may_{rule.kind}", F.lit(False)) for rule in indexed}
+    likely = candidates(build_postings(keyed.select(F.col(row).alias("row"), "text"), wanted), indexed)
+    likely = likely.select(F.col("row").alias(row), F.struct(*likely.columns[1:]).alias(may))
+    known = {rule.kind: F.coalesce(F.col(f"{may}.may_{rule.kind}"), F.lit(False)) for rule in indexed}
     nothing = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    each = [
-        F.when(may.get(rule.kind, F.lit(True)), F.coalesce(spans_of(rule, i), nothing)).otherwise(nothing)
-        for i, rule in enumerate(rules)
-    ]
-    return (
-        keyed.join(likely, "row", "left")
-        .withColumn("secrets", F.array_sort(F.concat(*each)))
-        .select(*docs.columns, "secrets")
+    found = keyed.join(likely, row, "left")
+    # a pattern cuts a text into pieces; the lengths of pieces and matches so far give each match's end.
+    # matches, lengths and ends are columns of their own, so each is computed once
+    matches, sizes, ends = ([f"{own}_{part}_{rule.kind}" for rule in rules] for part in ("match", "size", "end"))
+    found = found.withColumns(
+        {m: F.when(known.get(rule.kind, F.lit(True)), F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))) for m, rule in zip(matches, rules)}
     )
+    found = found.withColumns(
+        {
+            s: F.when(F.size(m) > 0, F.zip_with(m, F.slice(F.split("text", rule.pattern, -1), F.lit(1), F.size(m)), lambda x, y: F.length(x) + F.length(y)))
+            for s, m, rule in zip(sizes, matches, rules)
+        }
+    )
+    found = with_running(found, dict(zip(ends, sizes)), lambda a, b: a + b)
+    each = [F.when(F.size(e) > 0, spans_of(rule, i, m, e)).otherwise(nothing) for i, (rule, m, e) in enumerate(zip(rules, matches, ends))]
+    return found.withColumn(name, F.array_sort(F.concat(*each))).select(*(c for c in docs.columns if c != name), name)
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``; overlapping ones by one mark.  Other columns stay."""
-    found = find_secrets(docs)
-    state = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        kept = F.when(
-            span["start"] >= done["at"],
-            F.concat(done["done"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]), F.lit(mark)),
-        ).otherwise(done["done"])
-        return F.struct(kept.alias("done"), F.greatest(done["at"], span["end"]).alias("at"))
-
-    rest = lambda done: F.concat(done["done"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    cleaned = F.when(F.size("secrets") > 0, F.aggregate("secrets", state, step, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", cleaned).drop("secrets")
+    own = unused(docs, "redact")
+    spans, ends, reach, blocks = (f"{own}_{part}" for part in ("spans", "ends", "reach", "blocks"))
+    length = 1000
+
+    def cut(start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, out of the blocks that hold it."""
+        first = F.floor(start / length).cast("int")
+        held = F.slice(blocks, first + 1, F.floor((F.greatest(end, start + 1) - 1) / length).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * length + 1, end - start)
+
+    def kept(span: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(reach, i - 1)).otherwise(0)
+        return F.when(span["start"] >= before, F.concat(cut(before, span["start"]), F.lit(mark))).otherwise("")
+
+    found = find_secrets(docs, name=spans).withColumn(ends, F.transform(spans, lambda s: s["end"]))
+    found = with_running(found, {reach: ends}, lambda a, b: F.greatest(a, b))
+    found = found.withColumn(blocks, F.when(F.size(spans) > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{length}}}"), F.lit(0))))
+    cleaned = F.concat(F.array_join(F.transform(spans, kept), ""), cut(F.element_at(reach, -1), F.length("text")))
+    return found.withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,11 @@ class Scratch:
             self._written.remove(table)
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{table}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` begins with it."""
+    taken = [c.lower() for c in df.columns]
+    while any(c.startswith(name.lower()) for c in taken):
+        name = f"_{name}"
+    return name
