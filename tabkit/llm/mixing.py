@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.llm.ordering import running_total
-from tabkit.llm.store import Scratch
+from tabkit.llm.store import Scratch, unused
 from tabkit.llm.words import WORD_PATTERN
 from tabkit.sources.tables import read_table
 
@@ -88,12 +88,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_pass
 
 def build_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: each of ``docs``, with all its columns, as often as the mix reads it."""
-    copies = mix_sources(docs).groupBy("document").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    own = unused(docs, "mix")
+    document, copies = f"{own}_document", f"{own}_copies"
+    wanted = mix_sources(docs).groupBy(F.col("document").alias(document)).agg(F.sum("copies").cast("int").alias(copies))
     return (
-        docs.withColumn("document", F.xxhash64("doc_id", "text"))
-        .join(copies, "document")
-        .dropDuplicates(["document"])
-        .withColumn("reading", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        docs.withColumn(document, F.xxhash64("doc_id", "text"))
+        .join(wanted.where(F.col(copies) > 0), document)
+        .dropDuplicates([document])
+        .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
         .select(*docs.columns)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.llm.links import components
-from tabkit.llm.store import Scratch
+from tabkit.llm.store import Scratch, unused
 from tabkit.llm.words import band_keys, circulant_signature, shingle_set
 from tabkit.sources.tables import read_table
 
@@ -171,9 +171,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both doc_id and text count as one document.
     """
-    chosen = near_duplicate_groups(docs).where("chosen").select("row").distinct()
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    return keyed.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
+    row = unused(docs, "row")
+    chosen = near_duplicate_groups(docs).where("chosen").select(F.col("row").alias(row)).distinct()
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    return keyed.join(chosen, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.llm.store import unused
 from tabkit.sources.tables import read_table
 
 SLOTS = 1 << 20
@@ -126,7 +127,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from 0.5 up) and ``sentences``, the offending ones.
 
     Sentences end at a full stop, exclamation or question mark or a new line.
-    Missing and empty texts score as one clean sentence.
+    Missing and empty texts score as one clean sentence.  Other columns stay;
+    those with the three names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size, whatever the corpus
 
@@ -136,12 +138,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([score_text(text, fitted) for text in texts], columns=["score", "sentences"])
 
+    found = unused(docs, "toxicity")
     return (
-        docs.withColumn("toxicity", scored("text"))
-        .withColumn("score", F.col("toxicity.score"))
+        docs.withColumn(found, scored("text"))
+        .withColumn("score", F.col(f"{found}.score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-        .withColumn("sentences", F.col("toxicity.sentences"))
-        .drop("toxicity")
+        .withColumn("sentences", F.col(f"{found}.sentences"))
+        .drop(found)
     )
 
 
