@@ -17,7 +17,8 @@ from tabkit.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model, trained on the folder's labels, doesn't find toxic."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("document"))  # keeps columns named like the scores
+    return score_toxicity(whole, model).where("predicted = 0").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document of the mix as piece ids."""
-    return encode_texts(docs, default_model()).select("doc_id", "source", "n_pieces", "lossless", "pieces")
+    return encode_texts(docs.select("doc_id", "source", "text"), default_model()).select("doc_id", "source", "n_pieces", "lossless", "pieces")
 
 
 STAGES = [
