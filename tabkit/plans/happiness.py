@@ -109,20 +109,20 @@ def happiness_gdp_leader_rank(spark: SparkSession, folder: str, year: int = 2020
     )
 
     def before(r, t):
-        return (r("life_ladder") > t("life_ladder")) | (
-            (r("life_ladder") == t("life_ladder")) & (r("country_name") < t("country_name"))
-        )
+        # countries without a ladder value come last
+        ladder, own = (F.coalesce(c("life_ladder"), F.lit(float("-inf"))) for c in (r, t))
+        return (ladder > own) | ((ladder == own) & (r("country_name") < t("country_name")))
 
     pos = position_of(rows.select("country_name", "life_ladder"), richest, before)
     return richest.crossJoin(pos).select("country_name", "log_gdp_per_capita", "life_ladder", "position", "countries")
 
 
 GDP_LEADER_RANK_SQL = """
-WITH y AS (SELECT * FROM country_panel WHERE year = 2020),
+WITH y AS (SELECT *, coalesce(life_ladder, '-inf'::DOUBLE) AS ladder FROM country_panel WHERE year = 2020),
 r AS (SELECT * FROM y WHERE log_gdp_per_capita IS NOT NULL ORDER BY log_gdp_per_capita DESC, country_name LIMIT 1)
 SELECT r.country_name, r.log_gdp_per_capita, r.life_ladder,
-  (SELECT count(*) FROM y WHERE y.life_ladder > r.life_ladder
-     OR (y.life_ladder = r.life_ladder AND y.country_name < r.country_name)) + 1 AS position,
+  (SELECT count(*) FROM y WHERE y.ladder > r.ladder
+     OR (y.ladder = r.ladder AND y.country_name < r.country_name)) + 1 AS position,
   (SELECT count(*) FROM y) AS countries
 FROM r
 """
