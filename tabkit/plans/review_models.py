@@ -2,10 +2,10 @@
 
 The classifier's vocabulary is chosen on the training part only, vectors are
 sparse and binary, and the multinomial logistic regression weights each
-class by n / (k · n_class).  Word vectors come from MLlib's Word2Vec;
-nearest words are found by broadcasting the handful of seed vectors against
-the distributed vocabulary and keeping the top k per seed with a rank
-filter.
+class by n / (k · n_class).  Word vectors come from counts of neighbouring
+words (:mod:`tabkit.operators.word_vectors`); nearest words are found by
+broadcasting the handful of seed vectors against the distributed vocabulary
+and keeping the top k per seed with a rank filter.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.operators.metrics import classification_report, one_vs_rest_auc
+from tabkit.operators.word_vectors import word_vectors
 from tabkit.plans.reviews import (
     CLASSES,
     NEGATIVE_WORDS,
@@ -125,13 +125,8 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_word_vectors(tokens: DataFrame, size: int = VECTOR_SIZE, window: int = WINDOW, min_count: int = MIN_COUNT) -> DataFrame:
-    """Word vectors (skip-gram) as a table of (word, vector array)."""
-    partitions = max(1, tokens.rdd.getNumPartitions())
-    model = Word2Vec(
-        vectorSize=size, windowSize=window, minCount=min_count, seed=SEED, inputCol="tokens", outputCol="v",
-        numPartitions=partitions, maxIter=1,
-    ).fit(tokens)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    """Word vectors as a table of (word, vector array), from how often words stand near each other."""
+    return word_vectors(tokens, size, window, min_count)
 
 
 def review_word_vectors(spark: SparkSession, folder: str, table: str = "review_word_vectors") -> DataFrame:
@@ -142,7 +137,10 @@ def review_word_vectors(spark: SparkSession, folder: str, table: str = "review_w
 
 
 def nearest_words(vectors: DataFrame, seeds: list[str], k: int) -> DataFrame:
-    """The ``k`` words with the highest cosine similarity to each seed present in ``vectors`` (itself excluded)."""
+    """The ``k`` words with the highest cosine similarity to each seed present in ``vectors`` (itself excluded).
+
+    Vectors of zeros are like nothing and take no part.
+    """
     spark = vectors.sparkSession
     seed_df = spark.createDataFrame([(s,) for s in seeds], "seed string")
     seed_vecs = vectors.join(seed_df, vectors["word"] == seed_df["seed"]).select("seed", F.col("vector").alias("sv"))
@@ -151,7 +149,7 @@ def nearest_words(vectors: DataFrame, seeds: list[str], k: int) -> DataFrame:
     dot = F.aggregate(F.zip_with(F.col("vector"), F.col("sv"), lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
     # the seeds are at most len(seeds) rows: a bounded broadcast
     pairs = vectors.crossJoin(F.broadcast(seed_vecs)).where(F.col("word") != F.col("seed"))
-    scored = pairs.select("seed", "word", "vector", (dot / (norm * snorm)).alias("similarity"))
+    scored = pairs.select("seed", "word", "vector", F.try_divide(dot, norm * snorm).alias("similarity")).where("similarity IS NOT NULL")
     w = Window.partitionBy("seed").orderBy(F.col("similarity").desc(), F.col("word").asc())
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
