@@ -693,3 +693,45 @@ SELECT from_module, to_module, count(*) AS moves, count(DISTINCT ivr_id) AS call
   count(*) / sum(count(*)) OVER (PARTITION BY from_module) AS share
 FROM v GROUP BY from_module, to_module
 """
+
+
+# ---------------------------------------------------------------- calls in progress
+
+
+def hourly_peak(calls: DataFrame) -> DataFrame:
+    """Calls started and the most calls in progress at once, for each UTC hour in which a call starts.
+
+    A call is in progress from its start up to, but not including, its end.  Calls without an end, or that end before
+    they start, are left out.  Starts and ends are summed per moment and per hour first, so the running count inside
+    an hour never holds its calls, and the count carried from hour to hour walks one row per hour of history.
+    """
+    valid = calls.where("end_date >= start_date")
+    change = F.explode(
+        F.array(
+            F.struct(F.col("start_date").alias("moment"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+            F.struct(F.col("end_date").alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
+            # the count at the first moment of an hour matters even if nothing happens then
+            F.struct(F.date_trunc("hour", "start_date").alias("moment"), F.lit(0).alias("change"), F.lit(0).alias("started")),
+        )
+    )
+    moments = valid.select(change.alias("c")).groupBy("c.moment").agg(F.sum("c.change").alias("change"), F.sum("c.started").alias("started"))
+    moments = moments.withColumn("hour", F.date_trunc("hour", "moment"))
+    running = moments.withColumn("level", F.sum("change").over(Window.partitionBy("hour").orderBy("moment")))
+    hours = running.groupBy("hour").agg(F.sum("started").alias("calls_started"), F.max("level").alias("highest"), F.sum("change").alias("net"))
+    before = F.sum("net").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    peaks = hours.withColumn("peak", F.coalesce(before, F.lit(0)) + F.col("highest"))
+    return peaks.where("calls_started > 0").select("hour", "calls_started", "peak")
+
+
+def ivr_hourly_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """The most calls in progress at once in each hour, to plan phone lines."""
+    return hourly_peak(latest_calls(read_table(spark, folder, "ivr_calls")))
+
+
+HOURLY_PEAK_SQL = f"""
+WITH calls AS (SELECT start_date AS s, end_date AS e FROM ({CALLS_LATEST_SQL}) WHERE end_date >= start_date),
+hours AS (SELECT date_trunc('hour', s) AS hour, count(*) AS calls_started FROM calls GROUP BY 1),
+moments AS (SELECT DISTINCT date_trunc('hour', s) AS hour, s AS m FROM calls UNION SELECT hour, hour FROM hours),
+levels AS (SELECT hour, m, count(s) AS level FROM moments LEFT JOIN calls ON s <= m AND e > m GROUP BY ALL)
+SELECT hour, any_value(calls_started) AS calls_started, max(level) AS peak FROM hours JOIN levels USING (hour) GROUP BY hour
+"""

@@ -33,6 +33,8 @@ NEGATIVE_WORDS = ["bad", "terrible", "awful", "disgusting", "sad"]
 STOP_WORDS = ["a", "an", "the", "and", "or", "but", "of", "to", "in", "on", "for", "with", "is", "was", "it", "this", "my", "i"]
 CLASSES = ["negative", "neutral", "positive"]
 WHITESPACE = r"(?U)[\s\x1c-\x1f]+"
+# Log-likelihood ratio above which two words belong together.
+COLLOCATION_SCORE = 30.0
 SAMPLE_SIZE = 50_000
 SAMPLE_SEED = 42
 
@@ -125,6 +127,75 @@ def review_term_weights(spark: SparkSession, folder: str, k: int = 100, stop_wor
     )
 
 
+def singular_forms(words: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``singular``: a word in -s (not -ss) loses the s if the rest is a ``known`` word too."""
+    rest = F.expr("substring(word, 1, length(word) - 1)")
+    plural = words.where("word LIKE '%s' AND word NOT LIKE '%ss'").select("word", rest.alias("singular"))
+    return plural.join(known.select(F.col("word").alias("singular")), "singular", "left_semi")
+
+
+def collocations(texts: DataFrame, stop_words: list[str], least_score: float = COLLOCATION_SCORE) -> DataFrame:
+    """Pairs of neighbouring words that meet far more often than chance, by log-likelihood ratio.
+
+    ``texts`` has one list of ``words`` per text and the number of texts it stands for (``rows``).  Pairs with a stop
+    word don't count.  Plurals count as their singular where the texts hold it.
+    """
+    ahead = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    pair = F.zip_with("words", ahead, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    met = texts.select("rows", F.explode(pair).alias("p")).where(F.col("p.b").isNotNull())
+    if stop_words:
+        met = met.where(~F.col("p.a").isin(stop_words) & ~F.col("p.b").isin(stop_words))
+    counts = met.groupBy("p.a", "p.b").agg(F.sum("rows").alias("n"))
+    known = texts.select(F.explode("words").alias("word")).distinct()
+    if stop_words:
+        known = known.where(~F.col("word").isin(stop_words))
+    forms = singular_forms(known, known)
+    for side in ("a", "b"):
+        counts = counts.join(forms.withColumnsRenamed({"word": side, "singular": "one"}), side, "left")
+        counts = counts.withColumn(side, F.coalesce("one", side)).drop("one")
+    pairs = counts.groupBy(F.col("a").alias("word1"), F.col("b").alias("word2")).agg(F.sum("n").alias("occurrences"))
+    firsts = pairs.groupBy("word1").agg(F.sum("occurrences").alias("r"))
+    seconds = pairs.groupBy("word2").agg(F.sum("occurrences").alias("c"))
+    everything = pairs.agg(F.sum("occurrences").alias("n"))
+    cells = pairs.join(firsts, "word1").join(seconds, "word2").crossJoin(F.broadcast(everything))  # one row
+
+    def part(seen: str, row: str, column: str) -> str:
+        return f"if({seen} = 0, 0D, ({seen}) * ln(({seen}) * cast(n AS DOUBLE) / (cast({row} AS DOUBLE) * ({column}))))"
+
+    score = " + ".join(
+        [
+            part("occurrences", "r", "c"),
+            part("r - occurrences", "r", "n - c"),
+            part("c - occurrences", "(n - r)", "c"),
+            part("n - r - c + occurrences", "(n - r)", "n - c"),
+        ]
+    )
+    scored = cells.where("cast(occurrences AS DOUBLE) * n > cast(r AS DOUBLE) * c").withColumn("score", F.expr(f"2 * ({score})"))
+    return scored.where(F.col("score") > least_score).select("word1", "word2", "occurrences", "score")
+
+
+def review_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that stand together in reviews far more often than chance."""
+    texts = distinct_texts(reviews(spark, folder)).select("rows", word_tokens(F.col("review_text")).alias("words"))
+    return collocations(texts, STOP_WORDS)
+
+
+COLLOCATIONS_SQL = r"""
+WITH t AS (SELECT row_number() OVER () AS id, list_filter(regexp_extract_all(lower(review_text), '[\p{L}\p{N}]+|[^\p{L}\p{N}\s]'),
+    lambda w: regexp_full_match(w, '[\p{L}\p{N}]+')) AS w FROM reviews WHERE review_text IS NOT NULL),
+stops AS (SELECT unnest(['a','an','the','and','or','but','of','to','in','on','for','with','is','was','it','this','my','i']) AS s),
+known AS (SELECT DISTINCT unnest(w) AS k FROM t EXCEPT SELECT s FROM stops),
+forms AS (SELECT k, CASE WHEN k LIKE '%s' AND k NOT LIKE '%ss' AND k[:-2] IN (SELECT k FROM known) THEN k[:-2] ELSE k END AS f FROM known),
+raw AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM t WHERE len(w) > 1),
+pairs AS (SELECT x.f AS word1, y.f AS word2, count(*) AS o FROM raw JOIN forms x ON x.k = p[1] JOIN forms y ON y.k = p[2] GROUP BY ALL),
+m AS (SELECT *, sum(o) OVER (PARTITION BY word1)::DOUBLE AS r, sum(o) OVER (PARTITION BY word2)::DOUBLE AS c, sum(o) OVER ()::DOUBLE AS n FROM pairs),
+cells AS (SELECT word1, word2, o, r * c / n AS e,
+  unnest([o, r - o, c - o, n - r - c + o]) AS seen, unnest([r * c / n, r * (n - c) / n, (n - r) * c / n, (n - r) * (n - c) / n]) AS due FROM m)
+SELECT word1, word2, o::BIGINT AS occurrences, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / due) ELSE 0 END) AS score
+FROM cells WHERE o > e GROUP BY word1, word2, o HAVING score > 30
+"""
+
+
 def lexicon_score(text: Column, positive: list[str], negative: list[str]) -> Column:
     """Positive minus negative word occurrences (substrings, non-overlapping) in the lower-cased text."""
     low = F.lower(text)

@@ -23,11 +23,22 @@ EXACT = [
     ("ivr_repeat_callers_daily", ivr.ivr_repeat_callers_daily, ivr.REPEAT_CALLERS_DAILY_SQL, ["start_date_id", "phone_number"]),
     ("ivr_module_stats", ivr.ivr_module_stats, ivr.MODULE_STATS_SQL, ["module_name"]),
     ("ivr_call_reconciliation", ivr.ivr_call_reconciliation, ivr.CALL_RECONCILIATION_SQL, ["ivr_id", "check_name"]),
+    ("ivr_hourly_peak", ivr.ivr_hourly_peak, ivr.HOURLY_PEAK_SQL, ["hour"]),
     ("ivr_module_flow", ivr.ivr_module_flow, ivr.MODULE_FLOW_SQL, ["from_module", "to_module"]),
     ("ivr_step_error_rates", ivr.ivr_step_error_rates, ivr.STEP_ERROR_RATES_SQL, ["step_name"]),
 ]
 
 
+def test_hourly_peak_edges(spark):
+    """Made-up calls: one ends as the next starts, one spans hours, one has no length, two can't be placed."""
+    rows = [("10:10", "10:20"), ("10:20", "10:30"), ("10:50", "13:00"), ("12:30", "12:30"), ("13:00", "13:05"), ("14:00", None), ("14:10", "14:00")]
+    df = spark.createDataFrame([(f"2024-01-01 {a}:00", b and f"2024-01-01 {b}:00") for a, b in rows], "s string, e string")
+    calls = df.selectExpr("timestamp(s) AS start_date", "timestamp(e) AS end_date")
+    peaks = ivr.hourly_peak(calls).orderBy("hour").select(F.hour("hour"), "calls_started", "peak")
+    got = [tuple(r) for r in peaks.collect()]
+    assert got == [(10, 3, 1), (12, 1, 1), (13, 1, 1)]
+
+
 @pytest.mark.parametrize("name,job,sql,key", EXACT, ids=[e[0] for e in EXACT])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_duckdb(spark, request, which, name, job, sql, key):

@@ -16,6 +16,7 @@ EXACT = [
     ("review_mean_vocabulary", R.review_mean_vocabulary, R.MEAN_VOCABULARY_SQL, None),
     ("review_top_ngrams", R.review_top_ngrams, R.TOP_NGRAMS_SQL, ["n", "rank"]),
     ("review_term_weights", R.review_term_weights, R.TERM_WEIGHTS_SQL, ["rank"]),
+    ("review_collocations", R.review_collocations, R.COLLOCATIONS_SQL, ["word1", "word2"]),
     ("review_lexicon_sentiment", R.review_lexicon_sentiment, R.LEXICON_SENTIMENT_SQL, ["review_text"]),
     ("review_preprocess", R.review_preprocess, R.PREPROCESS_SQL, ["review_text"]),
     ("review_sentiment_by_product", R.review_sentiment_by_product, R.SENTIMENT_BY_PRODUCT_SQL, ["asin"]),
@@ -30,6 +31,23 @@ def test_matches_duckdb(spark, request, which, name, job, sql, key):
     assert_frames_match(job(spark, folder), duckdb_result(folder, sql), rel=1e-9, key=key)
 
 
+def test_collocations_planted_pairs(spark):
+    """Made-up texts of random words in which two pairs stand together on purpose, one of them in the plural too."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(400):
+        words = rng.choice([f"w{j}" for j in range(30)], 12).tolist()
+        words[4:4] = [["battery", "life"], ["phone", "case"], ["phones", "cases"], ["the", "case"]][i % 4]
+        texts.append((words, 1))
+    texts.append((["glass", "glas", "class"], 1))
+    df = spark.createDataFrame(texts, "words array<string>, rows bigint")
+    got = {(r.word1, r.word2): r.occurrences for r in R.collocations(df, ["the"]).collect()}
+    assert got == {("battery", "life"): 100, ("phone", "case"): 200}
+    forms = R.singular_forms(*[df.select(F.explode("words").alias("word")).distinct()] * 2)
+    assert {(r.word, r.singular) for r in forms.collect()} == {("phones", "phone"), ("cases", "case")}
+    assert R.collocations(df.limit(0), []).count() == 0
+
+
 def test_lexicon_examples(spark):
     df = spark.createDataFrame([("good",), ("Good, great",), ("goodness goods",), ("bad sad",)], "t string")
     got = df.select(R.sentiment_label(R.lexicon_score(F.col("t"), R.POSITIVE_WORDS, R.NEGATIVE_WORDS))).collect()
