@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.operators.rows import global_row_number, keep_first
-from tabkit.session import ensure_checkpoint_dir
+from tabkit.sources.keyed import create_keyed, merge_keyed
 from tabkit.sources.tables import read_table, replace_table
 
 CAR_ATTRIBUTES = ["fecha_compra", "kms_totales", "color", "modelo", "marca", "grupo"]
@@ -386,27 +386,6 @@ def resolve_by_key(batch: DataFrame, keys: list[str], order: list[F.Column]) ->
     return keep_first(batch, keys, order)
 
 
-def merge_into(target_table: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert ``updates`` into the stored ``target_table`` by ``keys`` and return the stored result.
-
-    Keys match null-safely.  A matching key is replaced, a new key
-    inserted; running the same merge again leaves the table unchanged.  The
-    new state is checkpointed first, so the table is never overwritten while
-    it is being read.
-    """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = spark.table(target_table)
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(updates, cond, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(target_table)
-    return spark.table(target_table)
-
-
 SERVICE_KEY = ["matricula", "fecha_revision", "km_revision"]
 
 
@@ -417,12 +396,12 @@ def service_resolution() -> list[F.Column]:
 
 def load_services(batch: DataFrame, table: str) -> DataFrame:
     """Write the first batch of services, one row per service key."""
-    return replace_table(resolve_by_key(batch, SERVICE_KEY, service_resolution()), table)
+    return create_keyed(resolve_by_key(batch, SERVICE_KEY, service_resolution()), table, SERVICE_KEY)
 
 
 def merge_services(batch: DataFrame, table: str) -> DataFrame:
     """Merge a later batch of services into ``table`` by service key."""
-    return merge_into(table, resolve_by_key(batch, SERVICE_KEY, service_resolution()), SERVICE_KEY)
+    return merge_keyed(resolve_by_key(batch, SERVICE_KEY, service_resolution()), table, SERVICE_KEY)
 
 
 def service_batch(raw: DataFrame) -> DataFrame:

@@ -18,13 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
+def replace_table(
+    df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Create or replace catalog table ``name`` from ``df`` and return the stored table.
 
     Reading the stored table back cuts the lineage, so later steps restart
     from the written files instead of recomputing the whole plan after an
     executor loss.  ``bucket_by`` lays the files out by a key so later joins
-    and groupings on it need no shuffle.
+    and groupings on it need no shuffle; ``partition_by`` gives each of a
+    column's values a folder of its own.
 
     Each build writes a folder of its own in the warehouse, and the table then
     points there.  A build so neither meets leftovers nor another build's
@@ -36,6 +39,8 @@ def replace_table(df: DataFrame, name: str, bucket_by: str | None = None, bucket
     if bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer = df.repartition(n, bucket_by).write.mode("overwrite").format("parquet").bucketBy(n, bucket_by)
+    if partition_by:
+        writer = df.hint("rebalance", partition_by).write.mode("overwrite").format("parquet").partitionBy(partition_by)
     writer.option("path", folder).saveAsTable(name)
     return spark.table(name)
 
