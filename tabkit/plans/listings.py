@@ -328,25 +328,33 @@ FROM listings GROUP BY 1 ORDER BY listings DESC, neighbourhood LIMIT 5
 """
 
 
-def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
-    """Equal-width bins closed on the right, the minimum in bin 1, empty bins with count 0."""
-    vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("x"))
+def histogram(df: DataFrame, value: str, bins: int = 10, by: str | None = None) -> DataFrame:
+    """Equal-width bins closed on the right, the minimum in bin 1, empty bins with count 0.
+
+    With ``by``, each of that column's values that has a number gets counts of its own in the same bins.
+    """
+    keys = [by] if by else []
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x"))
     stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     binned = vals.crossJoin(F.broadcast(stats)).select(
+        *keys,
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.lit(bins), F.greatest(F.lit(1), F.ceil((F.col("x") - F.col("lo")) / w).cast("int"))))
-        .alias("bin")
+        .alias("bin"),
+        F.lit(1).alias("n"),
     )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
-    grid = grid.where((F.col("hi") != F.col("lo")) | (F.col("bin") == 1))
-    return grid.join(counts, "bin", "left").select(
+    grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
+    grid = grid.where((F.col("hi") != F.col("lo")) | (F.col("bin") == 1)).select("bin", F.lit(0).alias("n"))
+    if by:
+        grid = vals.select(by).distinct().crossJoin(F.broadcast(grid))
+    counts = binned.unionByName(grid).groupBy(*keys, "bin").agg(F.sum("n").alias("count"))
+    return counts.crossJoin(F.broadcast(stats)).select(
+        *keys,
         "bin",
         (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
         F.when(F.col("hi") == F.col("lo"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * w).alias("upper"),
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "count",
     )
 
 

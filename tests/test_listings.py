@@ -90,3 +90,13 @@ def test_density_close_to_exact_sum(spark, sf001):
 def test_zipcode_with_a_final_newline_stays(spark):
     rows = spark.createDataFrame([("2804\n",), ("2804",)], "z string")
     assert [r.z for r in rows.select(L.clean_zipcode(F.col("z")).alias("z")).collect()] == ["2804\n", "28004"]
+
+
+def test_histogram_by_group(spark):
+    """Made-up values: groups share the bins of all values, a missing group counts, one without values doesn't."""
+    rows = [("a", 0.0), ("a", 1.0), ("a", 10.0), (None, 5.1), ("b", None)]
+    df = spark.createDataFrame(rows, "kind string, v double")
+    got = {(r.kind, r.bin): (r.lower, r["count"]) for r in L.histogram(df, "v", 2, by="kind").collect()}
+    assert got == {("a", 1): (0.0, 2), ("a", 2): (5.0, 1), (None, 1): (0.0, 0), (None, 2): (5.0, 1)}
+    same = spark.createDataFrame([(3.0,), (3.0,)], "v double")
+    assert [tuple(r) for r in L.histogram(same, "v").collect()] == [(1, 3.0, 3.0, 2)]

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tabkit.operators import word_vectors as W
-from tabkit.plans.review_models import nearest_words
+from tabkit.plans.review_models import EXPANSION_K, nearest_words, review_lexicon_expansion
+from tabkit.plans.reviews import NEGATIVE_WORDS, POSITIVE_WORDS
 
 
 def texts(spark, lists):
@@ -85,3 +86,22 @@ def test_odd_texts(spark):
     assert {(r.seed, r.word) for r in nearest_words(lonely, ["a", "alone"], 3).collect()} <= {("a", "b")}
     often = W.word_vectors(texts(spark, [["a", "b", "rare"], ["a", "b"]]), size=5, window=2, min_count=2)
     assert {r.word for r in often.collect()} == {"a", "b"}
+
+
+def test_lexicon_expansion_holds_seeds_and_their_nearest(spark, sf0001):
+    got = review_lexicon_expansion(spark, sf0001).toPandas()
+    assert not got.duplicated(["polarity", "word"]).any()
+    for polarity, seeds in (("positive", POSITIVE_WORDS), ("negative", NEGATIVE_WORDS)):
+        part = got[got.polarity == polarity].set_index("word")
+        present = [w for w in seeds if w in part.index]
+        assert present and all(w in part.seeds[w] for w in present)
+        for seed in present:
+            cosine = {
+                w: float(np.dot(v, part.vector[seed]) / np.linalg.norm(v) / np.linalg.norm(part.vector[seed]))
+                for w, v in part.vector.items()
+                if w != seed
+            }
+            near = {w for w in cosine if seed in part.seeds[w]}
+            assert 0 < len(near) <= EXPANSION_K
+            # no word of the lexicon that stands closer was left out
+            assert max([c for w, c in cosine.items() if w not in near], default=-1) <= min(cosine[w] for w in near) + 1e-9
