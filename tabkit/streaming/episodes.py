@@ -64,7 +64,9 @@ def stretches(calls: DataFrame) -> DataFrame:
     return _joined(single, ["phone_number", "hour"]).drop("hour")
 
 
-def contact_episodes(spark: SparkSession, source: str, state: str, stop_after: int | None = None) -> DataFrame:
+def contact_episodes(
+    spark: SparkSession, source: str, state: str, stop_after: int | None = None, files_per_batch: int = 1
+) -> DataFrame:
     """Read call files as they arrive below ``source`` and return the episodes of all calls so far.
 
     ``state`` is a folder that all executors reach; a later run with the same one goes on where the last stopped.
@@ -88,7 +90,7 @@ def contact_episodes(spark: SparkSession, source: str, state: str, stop_after: i
         replace_days(stretches(current).withColumn("day", day), f"{state}/stretches", "day", touched)
         replace_days(current.withColumn("day", day), f"{state}/calls", "day", touched)
 
-    run_to_completion(file_stream(spark, source, schema), handle, f"{state}/checkpoint", stop_after)
+    run_to_completion(file_stream(spark, source, schema, files_per_batch), handle, f"{state}/checkpoint", stop_after)
     episodes = _joined(stored_days(spark, f"{state}/stretches", parts_schema), ["phone_number"])
     return episodes.select(
         "first_ivr_id", "phone_number", "start_date", "end_date", "calls", "first_vdn_aggregation", "last_vdn_aggregation"
