@@ -2,7 +2,7 @@
 
 Listing photos arrive as decoded pixel arrays.  Preparation rejects unusable
 photos (with a reason), resizes the rest bilinearly to 8 × 8 × 3 with
-higher-order array functions on the JVM side, scales them to 0–1 and stores
+NumPy inside the tasks, scales them to 0–1 and stores
 the tensors with their shape.  Networks train data-parallel
 (:mod:`tabkit.operators.neural`); all splits hash the listing id, so a
 listing and its photos always land in the same part and the tabular and
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,29 +158,34 @@ def listings_price_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resize_bilinear(pixels: Column, height: Column, width: Column, size: int = CANVAS, channels: int = CHANNELS) -> Column:
-    """Bilinear resize of a row-major (h, w, c) pixel array to (size, size, c) with half-pixel centres."""
-
-    def source(d: Column, src: Column) -> Column:
-        pos = (d.cast("double") + 0.5) * src.cast("double") / F.lit(float(size)) - 0.5
-        return F.least(F.greatest(pos, F.lit(0.0)), src.cast("double") - 1)
-
-    def at(y: Column, x: Column, c: Column) -> Column:
-        return F.element_at(pixels, ((y * width + x) * channels + c + 1).cast("int")).cast("double")
-
-    def value(i: Column) -> Column:
-        y = F.floor(i / (size * channels))
-        x = F.floor(i / channels) % size
-        c = i % channels
-        sy, sx = source(y, height), source(x, width)
-        y0, x0 = F.floor(sy), F.floor(sx)
-        y1 = F.least(y0 + 1, height - 1)
-        x1 = F.least(x0 + 1, width - 1)
-        wy, wx = sy - y0, sx - x0
-        top = at(y0, x0, c) * (1 - wx) + at(y0, x1, c) * wx
-        bottom = at(y1, x0, c) * (1 - wx) + at(y1, x1, c) * wx
-        return top * (1 - wy) + bottom * wy
-
-    return F.transform(F.sequence(F.lit(0), F.lit(size * size * channels - 1)), value)
+    """Bilinear resize of a row-major (h, w, c) pixel array to (size, size, c) with half-pixel centres.
+
+    Missing pixels leave gaps in what they would have been part of.
+    """
+
+    def source(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The two source positions of each target position, and the weight of the second."""
+        place = np.clip((np.arange(size) + 0.5) * length / size - 0.5, 0.0, length - 1)
+        first = np.floor(place).astype(int)
+        return first, np.minimum(first + 1, length - 1), place - first
+
+    def corners(h: int, w: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        (y0, y1, wy), (x0, x1, wx) = source(h), source(w)
+        at = [((y[:, None] * w + x)[:, :, None] * channels + np.arange(channels)).ravel() for y in (y0, y1) for x in (x0, x1)]
+        return at, np.repeat(wy, size * channels), np.tile(np.repeat(wx, channels), size)
+
+    @F.pandas_udf("array<double>")
+    def resize(photos: pd.Series, heights: pd.Series, widths: pd.Series) -> pd.Series:
+        known, out = {}, []
+        for photo, shape in zip(photos, zip(heights, widths)):
+            if shape not in known:
+                known[shape] = corners(*shape)
+            at, wy, wx = known[shape]
+            a, b, c, d = (np.asarray(photo[i], dtype=float) for i in at)
+            out.append((a * (1 - wx) + b * wx) * (1 - wy) + (c * (1 - wx) + d * wx) * wy)
+        return pd.Series(out, dtype=object)
+
+    return F.transform(resize(pixels, height, width), lambda v: F.nanvl(v, F.lit(None).cast("double")))
 
 
 def prepare_photos(photos: DataFrame, raw_listings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -115,3 +115,13 @@ def test_word_vectors_and_neighbours(spark, sf001):
     mapped = RM.review_neighbour_map(spark, sf001).toPandas()
     assert mapped.groupby("seed").size().max() <= RM.SIMILAR_K + 1
     assert not pd.isna(mapped[["x", "y"]]).any().any()
+
+
+def test_resize_of_many_photos_is_vectorised(spark):
+    # made-up photos, one with a missing pixel
+    df = spark.createDataFrame([(4, 2, list(range(24))), (1, 1, [9, None, 7])], "h int, w int, p array<int>")
+    resized = df.select("h", LN.resize_bilinear(F.col("p"), F.col("h"), F.col("w")).alias("r"))
+    assert "ArrowEvalPython" in resized._jdf.queryExecution().executedPlan().toString()
+    got = {r.h: r.r for r in resized.collect()}
+    assert np.allclose(got[4], _resize(np.arange(24.0).reshape(4, 2, 3)).flatten())
+    assert got[1] == [9.0, None, 7.0] * 64
