@@ -24,6 +24,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 ADAM_B1 = 0.9
 ADAM_B2 = 0.999
 ADAM_EPS = 1e-7
+MIN_TASK_ROWS = 8192
+MAX_TASK_ROWS = 100_000
 
 
 @dataclass
@@ -78,12 +80,23 @@ def forward(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     return h[:, 0]
 
 
+def _views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    """Arrays of the given shapes that share the memory of ``flat``."""
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+
 def _local_epoch(s: NetSetting, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> None:
     """One pass of mini-batch Adam over local rows, updating ``s`` in place."""
     n = len(y)
     order = rng.permutation(n)
     layers = len(s.params) // 2
     keep = 1.0 - s.dropout
+    # all weights lie in one vector, so that a step updates them in a few operations
+    shapes = [p.shape for p in s.params]
+    flat, m, v = (np.concatenate([a.ravel() for a in arrays]) for arrays in (s.params, s.m, s.v))
+    gradient, change, root = np.empty_like(flat), np.empty_like(flat), np.empty_like(flat)
+    params, grads = _views(flat, shapes), _views(gradient, shapes)
     for start in range(0, n, s.batch):
         idx = order[start : start + s.batch]
         xb, yb = x[idx], y[idx]
@@ -91,43 +104,55 @@ def _local_epoch(s: NetSetting, x: np.ndarray, y: np.ndarray, rng: np.random.Gen
         masks = []
         h = xb
         for i in range(layers):
-            z = h @ s.params[2 * i] + s.params[2 * i + 1]
+            h = h @ params[2 * i]
+            h += params[2 * i + 1]
             if i < layers - 1:
-                h = np.maximum(z, 0.0)
-                if s.dropout > 0:
-                    mask = (rng.random(h.shape) < keep) / keep
-                    h = h * mask
-                else:
-                    mask = None
+                np.maximum(h, 0.0, out=h)
+                mask = (rng.random(h.shape) < keep) / keep if s.dropout > 0 else None
+                if mask is not None:
+                    h *= mask
                 masks.append(mask)
-            else:
-                h = z
             acts.append(h)
-        pred = h[:, 0]
-        grad_out = (2.0 / len(yb)) * (pred - yb)[:, None]
-        grads = [None] * len(s.params)
-        g = grad_out
+        g = (2.0 / len(yb)) * (h[:, 0] - yb)[:, None]
         for i in reversed(range(layers)):
-            a_prev = acts[i]
-            grads[2 * i] = a_prev.T @ g + 2.0 * s.l2 * s.params[2 * i]
-            grads[2 * i + 1] = g.sum(axis=0)
+            np.matmul(acts[i].T, g, out=grads[2 * i])
+            if s.l2:
+                grads[2 * i] += 2.0 * s.l2 * params[2 * i]
+            g.sum(axis=0, out=grads[2 * i + 1])
             if i > 0:
-                g = g @ s.params[2 * i].T
+                g = g @ params[2 * i].T
                 if masks[i - 1] is not None:
-                    g = g * masks[i - 1]
-                g = g * (acts[i] > 0)
+                    g *= masks[i - 1]
+                g *= acts[i] > 0
         s.step += 1
         lr_t = s.rate * np.sqrt(1 - ADAM_B2**s.step) / (1 - ADAM_B1**s.step)
-        for j, gr in enumerate(grads):
-            s.m[j] = ADAM_B1 * s.m[j] + (1 - ADAM_B1) * gr
-            s.v[j] = ADAM_B2 * s.v[j] + (1 - ADAM_B2) * gr * gr
-            s.params[j] = s.params[j] - lr_t * s.m[j] / (np.sqrt(s.v[j]) + ADAM_EPS)
+        m *= ADAM_B1
+        m += np.multiply(gradient, 1 - ADAM_B1, out=change)
+        v *= ADAM_B2
+        np.multiply(gradient, 1 - ADAM_B2, out=change)
+        v += np.multiply(change, gradient, out=change)
+        np.sqrt(v, out=root)
+        root += ADAM_EPS
+        np.multiply(m, lr_t, out=change)
+        flat -= np.divide(change, root, out=change)
+    s.params, s.m, s.v = params, _views(m, shapes), _views(v, shapes)
 
 
 def _matrix(pdf: pd.DataFrame, features: str) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=float) for v in pdf[features]]) if len(pdf) else np.zeros((0, 0))
 
 
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` to as many tasks as train well side by side, however few files it came from.
+
+    A task gets enough rows for the largest mini-batches and no more than fit
+    its memory.  Rows are sorted inside each task, so reruns train alike.
+    """
+    rows = df.count()
+    tasks = min(rows // MIN_TASK_ROWS, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(max(1, tasks, -(-rows // MAX_TASK_ROWS)), key).sortWithinPartitions(key)
+
+
 def train_epoch(df: DataFrame, features: str, label: str, settings: list[NetSetting], epoch: int, seed: int) -> list[NetSetting]:
     """One data-parallel epoch for every setting; returns the row-weighted average of the task copies."""
     spark = df.sparkSession
@@ -186,17 +211,21 @@ def squared_errors(df: DataFrame, features: str, label: str, group: str, setting
     state = spark.sparkContext.broadcast([_pack(s.params) for s in settings])
 
     def run(batches):
+        networks = [_unpack(blob) for blob in state.value]
         for pdf in batches:
             if not len(pdf):
                 continue
             x = _matrix(pdf, features)
             y = pdf[label].to_numpy(dtype=float)
-            groups = pdf[group].to_numpy()
-            for k in range(len(state.value)):
-                err = (forward(_unpack(state.value[k]), x) - y) * scale
-                frame = pd.DataFrame({"g": groups, "e": err * err})
-                agg = frame.groupby("g")["e"].agg(["sum", "count"]).reset_index()
-                yield pd.DataFrame({"setting": k, "grp": agg["g"].astype(str), "sse": agg["sum"], "n": agg["count"]})
+            codes, names = pd.factorize(pdf[group])
+            squares = [((forward(params, x) - y) * scale) ** 2 for params in networks]
+            sums = [np.bincount(codes, weights=e, minlength=len(names)) for e in squares]
+            yield pd.DataFrame({
+                "setting": np.repeat(np.arange(len(networks)), len(names)),
+                "grp": np.tile(names.astype(str), len(networks)),
+                "sse": np.concatenate(sums),
+                "n": np.tile(np.bincount(codes, minlength=len(names)), len(networks)),
+            })
 
     parts = df.select(features, label, group).mapInPandas(run, "setting int, grp string, sse double, n long")
     rows = parts.groupBy("setting", "grp").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n")).collect()

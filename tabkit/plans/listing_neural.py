@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.operators.linear import fit_ols
-from tabkit.operators.neural import NetSetting, init_setting, predict, squared_errors, train_epoch
+from tabkit.operators.neural import NetSetting, init_setting, predict, spread_rows, squared_errors, train_epoch
 from tabkit.plans.listing_features import assign_split
 from tabkit.plans.listing_models import NUMERIC_FEATURES
 from tabkit.plans.listings import listings
@@ -42,6 +42,7 @@ PHOTO_RATE = 0.001
 PHOTO_BATCH = 32
 PHOTO_MAX_EPOCHS = 30
 MAX_CATEGORY_LEVELS = 10_000
+CATEGORIES = ["room_type", "neighbourhood_cleansed"]
 
 
 def listing_prices(raw: DataFrame) -> DataFrame:
@@ -65,10 +66,11 @@ def _levels(train: DataFrame, column: str) -> list[str]:
 
 
 def tabular_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, float, float]:
-    """Standardised feature arrays for priced listing rows, with split; returns rows, price mean and deviation."""
+    """Standardised feature arrays for priced listing rows, with split; returns persisted rows, price mean and deviation."""
     raw = listings(spark, folder).where(F.col("price").isNotNull())
     raw = raw.withColumn("cleaning_fee", F.coalesce("cleaning_fee", F.lit(0.0)))
-    rows = split_listings(raw)
+    used = ["listing_id", "split", "price", *NUMERIC_FEATURES, *CATEGORIES]
+    rows = spread_rows(split_listings(raw).select(used), "listing_id").persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     stats = train.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in NUMERIC_FEATURES],
@@ -81,7 +83,7 @@ def tabular_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, float, fl
         mean, sd = stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0
         filled = F.coalesce(F.col(c).cast("double"), F.lit(mean))
         parts.append((filled - F.lit(mean)) / F.lit(sd) if sd > 0 else filled - F.lit(mean))
-    for cat in ["room_type", "neighbourhood_cleansed"]:
+    for cat in CATEGORIES:
         levels = _levels(train, cat)
         ind = [(F.col(cat) == F.lit(v)).cast("double") for v in levels]
         # standardise indicators by their training share
@@ -98,7 +100,9 @@ def tabular_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, float, fl
         "price",
         F.array(*parts).alias("x"),
         ((F.col("price") - F.lit(mean_p)) / F.lit(sd_p)).alias("y"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    rows.unpersist()
     return out, mean_p, sd_p
 
 
@@ -111,7 +115,6 @@ def fit_price_network(spark: SparkSession, folder: str):
     the prepared rows.
     """
     rows, mean_p, sd_p = tabular_rows(spark, folder)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     width = len(rows.select("x").first()[0])
     settings = [

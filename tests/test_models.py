@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tabkit.operators.neural import MIN_TASK_ROWS, spread_rows
 from tabkit.plans import listing_models as LM
 from tabkit.plans import listing_neural as LN
 from tabkit.plans import review_models as RM
@@ -125,3 +126,12 @@ def test_resize_of_many_photos_is_vectorised(spark):
     got = {r.h: r.r for r in resized.collect()}
     assert np.allclose(got[4], _resize(np.arange(24.0).reshape(4, 2, 3)).flatten())
     assert got[1] == [9.0, None, 7.0] * 64
+
+
+def test_training_rows_of_one_file_are_spread_over_tasks(spark):
+    rows = spark.range(3 * MIN_TASK_ROWS).coalesce(1)
+    spread = spread_rows(rows, "id")
+    sizes = spread.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == min(3, spark.sparkContext.defaultParallelism)
+    assert sizes.sum() == 3 * MIN_TASK_ROWS
+    assert spread_rows(spark.range(10), "id").rdd.getNumPartitions() == 1
