@@ -253,7 +253,8 @@ def fit_photo_model(spark: SparkSession, folder: str):
         "photo_id", "listing_id", "split", "price",
         F.transform("pixels", lambda v: v.cast("double")).alias("x"),
         ((F.col("price") - F.lit(mean_p)) / F.lit(sd_p)).alias("y"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    rows = spread_rows(rows, "photo_id").persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     width = CANVAS * CANVAS * CHANNELS
     settings = [init_setting(NetSetting([width, *PHOTO_HIDDEN, 1], PHOTO_RATE, PHOTO_BATCH, 0.0, PHOTO_DROPOUT), SEED)]
