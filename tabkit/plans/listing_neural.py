@@ -179,14 +179,15 @@ def resize_bilinear(pixels: Column, height: Column, width: Column, size: int = C
 
     @F.pandas_udf("array<double>")
     def resize(photos: pd.Series, heights: pd.Series, widths: pd.Series) -> pd.Series:
-        known, out = {}, []
-        for photo, shape in zip(photos, zip(heights, widths)):
-            if shape not in known:
-                known[shape] = corners(*shape)
-            at, wy, wx = known[shape]
-            a, b, c, d = (np.asarray(photo[i], dtype=float) for i in at)
-            out.append((a * (1 - wx) + b * wx) * (1 - wy) + (c * (1 - wx) + d * wx) * wy)
-        return pd.Series(out, dtype=object)
+        out = pd.Series(index=photos.index, dtype=object)
+        for shape, alike in photos.groupby([heights, widths]):
+            at, wy, wx = corners(*shape)
+            read = np.concatenate(at)
+            pixels = np.array([photo[read] for photo in alike], dtype=float).reshape(len(alike), len(at), -1)
+            a, b, c, d = pixels.transpose(1, 0, 2)
+            resized = (a * (1 - wx) + b * wx) * (1 - wy) + (c * (1 - wx) + d * wx) * wy
+            out[alike.index] = pd.Series(list(resized), index=alike.index, dtype=object)
+        return out
 
     return F.transform(resize(pixels, height, width), lambda v: F.nanvl(v, F.lit(None).cast("double")))
 
@@ -199,7 +200,8 @@ def prepare_photos(photos: DataFrame, raw_listings: DataFrame) -> tuple[DataFram
         .when(F.size("pixels") != F.col("height") * F.col("width") * CHANNELS, F.lit("pixel_count"))
         .when(F.col("price").isNull(), F.lit("no_price"))
     )
-    checked = photos.join(priced, "listing_id", "left").withColumn("reason", reason)
+    # photos compress well, so a file that one task reads can hold far more than one task should resize
+    checked = photos.repartition("listing_id").join(priced, "listing_id", "left").withColumn("reason", reason)
     rejected = checked.where(F.col("reason").isNotNull()).select("photo_id", "listing_id", "reason")
     usable = checked.where(F.col("reason").isNull())
     resized = resize_bilinear(F.col("pixels"), F.col("height"), F.col("width"))

@@ -128,6 +128,21 @@ def test_resize_of_many_photos_is_vectorised(spark):
     assert got[1] == [9.0, None, 7.0] * 64
 
 
+def test_photos_of_one_file_are_resized_by_many_tasks(spark):
+    # made-up photos of two shapes, mixed
+    shapes = [(2, 2), (1, 3), (2, 2), (1, 3)]
+    photos = spark.createDataFrame(
+        [(i, i, h, w, 3, [i * 7 + j for j in range(h * w * 3)]) for i, (h, w) in enumerate(shapes)],
+        "photo_id long, listing_id long, height int, width int, channels int, pixels array<int>",
+    ).coalesce(1)
+    prepared, _ = LN.prepare_photos(photos, spark.range(4).selectExpr("id AS listing_id", "1.0D AS price"))
+    assert "REPARTITION_BY_COL" in prepared._jdf.queryExecution().executedPlan().toString()
+    for r in prepared.collect():
+        h, w = shapes[r.photo_id]
+        image = np.arange(h * w * 3.0).reshape(h, w, 3) + r.photo_id * 7
+        assert np.allclose(r.pixels, _resize(image).flatten() / 255.0, atol=1e-6)
+
+
 def test_training_rows_of_one_file_are_spread_over_tasks(spark):
     rows = spark.range(3 * MIN_TASK_ROWS).coalesce(1)
     spread = spread_rows(rows, "id")
