@@ -612,7 +612,9 @@ FROM k GROUP BY module_name
 
 def ivr_step_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per step name: distinct steps, steps that reported an error, and the error share."""
-    steps = read_table(spark, folder, "ivr_steps").distinct()
+    # copies are steps of one call; dealt by call first, no task keeps the distinct rows of a large part of a file in memory
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = read_table(spark, folder, "ivr_steps").repartition(parts, "ivr_id").distinct()
     return steps.groupBy("step_name").agg(
         F.count(F.lit(1)).alias("steps"),
         F.count("step_description_error").alias("errors"),

@@ -98,3 +98,11 @@ def test_numbering_of_rows_with_generated_ids_is_a_permutation(spark):
     df = spark.range(0, 5000, numPartitions=7).withColumn("pos", F.monotonically_increasing_id())
     got = global_row_number(df, ["pos"], partitions=5).select("row_number").toPandas()["row_number"]
     assert sorted(got.tolist()) == list(range(1, 5001))
+
+
+def test_step_rows_are_dealt_by_call_before_copies_merge(spark, tmp_path):
+    rows = [("1", "a", None), ("1", "a", None), ("2", "a", "late"), ("2", "b", None)]
+    spark.createDataFrame(rows, "ivr_id string, step_name string, step_description_error string").write.parquet(f"{tmp_path}/ivr_steps.parquet")
+    got = ivr.ivr_step_error_rates(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == [("a", 2, 1, 0.5), ("b", 1, 0, 0.0)]
