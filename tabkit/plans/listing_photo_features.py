@@ -65,7 +65,8 @@ def photo_features(photos: DataFrame) -> DataFrame:
                 images = np.vstack(b["pixels"]).astype(float).reshape(-1, CANVAS, CANVAS, CHANNELS)
                 yield b[["photo_id", "listing_id"]].assign(features=list(filter_responses(images).astype(np.float32)))
 
-    prepared = usable.select("photo_id", "listing_id", pixels.alias("pixels"))
+    # photos compress well, so a file that one task reads can hold far more than one task should filter
+    prepared = usable.repartition("photo_id").select("photo_id", "listing_id", pixels.alias("pixels"))
     return prepared.mapInPandas(run, "photo_id bigint, listing_id bigint, features array<float>")
 
 

@@ -74,3 +74,10 @@ def test_explain_prices_as_well_as_pixels(spark, data_root):
         return ((price - x @ fit)[~train] ** 2).mean() / price[~train].var()
 
     assert unexplained("features") <= min(0.2, unexplained("pixels"))
+
+
+def test_photos_of_one_file_are_filtered_by_many_tasks(spark):
+    photos = spark.createDataFrame(
+        [(1, 1, 1, 1, 3, [1, 2, 3])], "photo_id long, listing_id long, height int, width int, channels int, pixels array<int>"
+    ).coalesce(1)
+    assert "REPARTITION_BY_COL" in P.photo_features(photos)._jdf.queryExecution().executedPlan().toString()
