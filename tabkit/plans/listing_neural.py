@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tabkit.operators.linear import fit_ols
 from tabkit.operators.neural import NetSetting, init_setting, predict, spread_rows, squared_errors, train_epoch
 from tabkit.plans.listing_features import assign_split
-from tabkit.plans.listing_models import NUMERIC_FEATURES
+from tabkit.plans.listing_models import NUMERIC_FEATURES, side_by_side
 from tabkit.plans.listings import listings
 from tabkit.sources.tables import read_table, replace_table
 
@@ -285,10 +285,12 @@ def listing_photo_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_price_late_fusion(spark: SparkSession, folder: str) -> DataFrame:
     """Blend tabular and photo predictions with least squares fitted on validation listings."""
-    _, _, network, tab_rows, tab_mean, tab_sd = fit_price_network(spark, folder)
+    # neither model keeps all tasks busy for long, so they train side by side
+    price_fit, photo_fit = side_by_side(spark, lambda fit: fit(spark, folder), [fit_price_network, fit_photo_model])
+    _, _, network, tab_rows, tab_mean, tab_sd = price_fit
+    photo_model, photo_rows, ph_mean, ph_sd = photo_fit
     tab = predict(tab_rows.where(F.col("split").isin("valid", "test")), "x", network, "p", scale=tab_sd, shift=tab_mean)
     tab = tab.groupBy("listing_id", "split").agg(F.avg("p").alias("pred_tabular"))
-    photo_model, photo_rows, ph_mean, ph_sd = fit_photo_model(spark, folder)
     img = predict(photo_rows.where(F.col("split").isin("valid", "test")), "x", photo_model, "p", scale=ph_sd, shift=ph_mean)
     img = img.groupBy("listing_id").agg(F.avg("p").alias("pred_image"))
     prices = listing_prices(listings(spark, folder))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabkit.operators.neural import MIN_TASK_ROWS, spread_rows
+from tabkit.operators.neural import MIN_TASK_ROWS, NetSetting, init_setting, spread_rows
 from tabkit.plans import listing_models as LM
 from tabkit.plans import listing_neural as LN
 from tabkit.plans import review_models as RM
@@ -81,6 +83,22 @@ def test_photo_model_and_fusion(spark, sf001):
     assert r("pred_fused") <= 1.05 * min(r("pred_tabular"), r("pred_image"))
 
 
+def test_fusion_trains_both_models_side_by_side(spark, tmp_path, monkeypatch):
+    # made-up listings and untrained networks; each fit waits until the other has begun
+    rows = spark.range(40).selectExpr("id AS listing_id", "100D + id AS price", "array(id / 40D, id % 7 / 7D) AS x")
+    rows = rows.withColumn("split", F.when(F.col("listing_id") < 20, "valid").otherwise("test"))
+    rows.select("listing_id", "price").write.parquet(f"{tmp_path}/listings.parquet")
+    both = Barrier(2, timeout=60)
+
+    def fit(*before):
+        both.wait()
+        return *before, init_setting(NetSetting([2, 4, 1], 0.1, 8), len(before)), rows, 100.0, 10.0
+
+    monkeypatch.setattr(LN, "fit_price_network", lambda *_: fit([], None))
+    monkeypatch.setattr(LN, "fit_photo_model", lambda *_: fit())
+    assert {r.listing_id for r in LN.listing_price_late_fusion(spark, str(tmp_path)).collect()} == set(range(20, 40))
+
+
 def test_tree_depth_choice(spark, sf001):
     got = LM.listings_price_tree_cv(spark, sf001).toPandas()
     assert got.depth.tolist() == LM.TREE_DEPTHS
