@@ -93,9 +93,15 @@ def cells_in_reach(vectors: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def _best(probes: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest ``vectors`` of each probe's cell: ``q``, ``gid``, ``d`` and ``first_ids``."""
-    met = probes.select(F.col("gid").alias("q"), F.col("v").alias("qv"), "cell").join(vectors.select("cell", "gid", "v", "first_ids"), "cell")
-    return _first(met.where("gid <> q").select("q", "gid", euclidean("qv", "v").alias("d"), "first_ids"), k)
+    """The ``k`` nearest ``vectors`` of each probe in its cell: ``q``, ``gid``, ``d`` and ``first_ids``.
+
+    A probe meets the vectors of a cell as one array and is left with ``k`` of them, so pairs are never sorted in bulk.
+    """
+    cells = vectors.groupBy("cell").agg(F.collect_list(F.struct("gid", "v", "first_ids")).alias("others"))
+    others = F.filter("others", lambda o: o["gid"] != F.col("gid"))
+    met = F.transform(others, lambda o: F.struct(euclidean(F.col("v"), o["v"]).alias("d"), o["gid"].alias("gid"), o["first_ids"].alias("first_ids")))
+    best = F.explode(F.slice(F.sort_array(met), 1, k)).alias("o")
+    return probes.join(cells, "cell").select(F.col("gid").alias("q"), best).select("q", "o.gid", "o.d", "o.first_ids")
 
 
 def _first(found: DataFrame, k: int) -> DataFrame:

@@ -53,3 +53,11 @@ def test_compared_pairs_grow_near_linearly(spark):
         touched = nearest.cells_in_reach(asked, levels).select("cell").union(vectors.select("cell"))
         pairs.append(touched.join(sizes, "cell").agg(F.sum("size")).first()[0])
     assert pairs[1] < 8 * 1.5 * pairs[0]
+
+
+def test_pairs_within_a_cell_are_not_sorted_in_bulk(spark):
+    vectors = spark.range(50).selectExpr("1L AS cell", "id AS gid", "array(cast(id AS double)) AS v", "array(id) AS first_ids")
+    best = nearest._best(vectors, vectors, 2)
+    assert "Window" not in best._jdf.queryExecution().executedPlan().toString()
+    assert {r.gid for r in best.where("q = 7").collect()} == {6, 8}
+    assert best.count() == 100
