@@ -82,10 +82,9 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> DataF
         utc_date_key("start_date", spark).alias("calls_start_date_id"),
         utc_date_key("end_date", spark).alias("calls_end_date_id"),
     )
-    # hash both sides once on the join key; the dedup and the join then reuse that layout
-    key = ["ivr_id", "module_sequece"]
-    mods = modules.repartition(*key).distinct()
-    stps = steps.repartition(*key).distinct()
+    # hash both sides once on the call id; the dedup and both joins then reuse that layout
+    mods = modules.repartition("ivr_id").distinct()
+    stps = steps.repartition("ivr_id").distinct()
     joined = (
         stps.join(mods, ["ivr_id", "module_sequece"], "inner")
         .join(calls_p, F.col("ivr_id") == F.col("calls_ivr_id"), "inner")

@@ -29,6 +29,23 @@ EXACT = [
 ]
 
 
+def test_call_detail_shuffles_each_table_once(spark):
+    # made-up calls with one module and one step each
+    calls = spark.range(20).selectExpr("cast(id AS string) AS ivr_id", *(f"cast(NULL AS string) AS {c}" for c in ivr.CALL_COLUMNS[1:4]),
+        "timestamp'2023-01-01' AS start_date", "timestamp'2023-01-02' AS end_date", *(f"cast(NULL AS string) AS {c}" for c in ivr.CALL_COLUMNS[6:]))
+    modules = calls.selectExpr("ivr_id", "1L AS module_sequece", "'m' AS module_name", "2L AS module_duration", "'r' AS module_result")
+    steps = calls.selectExpr("ivr_id", "1L AS module_sequece", "1L AS step_sequence", *(f"'s' AS {c}" for c in ivr.STEP_TEXT_COLUMNS))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        detail = ivr.call_detail(calls, modules, steps)
+        plan = detail._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert detail.count() == 20
+
+
 def test_hourly_peak_edges(spark):
     """Made-up calls: one ends as the next starts, one spans hours, one has no length, two can't be placed."""
     rows = [("10:10", "10:20"), ("10:20", "10:30"), ("10:50", "13:00"), ("12:30", "12:30"), ("13:00", "13:05"), ("14:00", None), ("14:10", "14:00")]
